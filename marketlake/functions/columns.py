@@ -30,8 +30,12 @@ def utrim(c: str | Column) -> Column:
 
 
 def is_blank(c: str | Column) -> Column:
-    """True when the text is empty or only Unicode white space."""
-    return utrim(c) == F.lit("")
+    """True when the text is empty or only Unicode white space.
+
+    An anchored match stops at the first visible character, so long texts are
+    not scanned to the end.
+    """
+    return col_(c).rlike(r"^[\s\p{Z}\x{FEFF}]*$")
 
 
 def usable(c: str | Column) -> Column:
