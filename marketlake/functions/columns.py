@@ -64,7 +64,7 @@ def digits_to_long(c: str | Column) -> Column:
 def iso_date(c: str | Column) -> Column:
     """Date from ``yyyy-MM-dd`` text; NULL when the text is not a valid date."""
     t = utrim(c)
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_br_amount(c: str | Column, scale: str = "decimal(28,10)") -> Column:
