@@ -322,3 +322,30 @@ SELECT ticker, CAST(j AS INT) AS j,
   my + semi_major * cos(2 * pi() * j / 299) * sin(angle) + semi_minor * sin(2 * pi() * j / 299) * cos(angle) AS y,
   semi_major, semi_minor, angle
 FROM f, range(0, 300) t(j)"""
+
+
+def _profile(spark: SparkSession, base: str) -> DataFrame:
+    """Mean and sample deviation of daily returns per asset; a move away from a zero price counts as 0."""
+    series = load_series(spark, base, zero_to_zero=True)
+    return (
+        series.groupBy("ticker")
+        .agg(F.count("ret").alias("_n"), F.avg("ret").alias("mean_ret"), F.stddev_samp("ret").alias("sd_ret"))
+        .filter(F.col("_n") >= 2)
+        .drop("_n")
+    )
+
+
+def asset_clustering(spark: SparkSession, base: str) -> DataFrame:
+    """Assets in four k-means clusters of standardized mean and deviation of daily returns."""
+    from marketlake.operators.clustering import cluster_profiles
+
+    assigned, _ = cluster_profiles(_profile(spark, base))
+    return assigned.select("ticker", "mean_ret", "sd_ret", "z_mean", "z_sd", "cluster")
+
+
+def asset_cluster_centroids(spark: SparkSession, base: str) -> DataFrame:
+    """Fitted cluster centroids with the standardization parameters used."""
+    from marketlake.operators.clustering import cluster_profiles
+
+    _, centroids = cluster_profiles(_profile(spark, base))
+    return centroids
