@@ -27,6 +27,7 @@ from marketlake.operators.series import (
     with_rolling_sharpe,
     with_rolling_volatility,
 )
+from marketlake.sources.tables import small_dimension
 
 # Standard normal quantiles at 5% and 1%, used by the parametric VaR.
 Z_95 = -1.6448536
@@ -232,11 +233,58 @@ def approx_var_screen(series: DataFrame, ret: str = "ret", accuracy: int = 10_00
 NUMERIC_BAR_COLUMNS = ("open", "high", "low", "close", "adj_close", "volume")
 
 
+def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact linear-interpolation quantiles at (n-1)p of ``value`` per ``group``, for groups of any size.
+
+    No group is gathered into one task: rows are range-partitioned on
+    (group, value) and sorted within partitions, so a large group spreads over
+    many partitions.  Each row's rank inside its group is its position in its
+    partition plus the sizes of the group's pieces in earlier partitions (a small
+    table with one row per partition and group).  Only the rows at the needed
+    ranks are kept.  Returns (group, _q) with ``_q`` the quantiles in ``probs``
+    order.
+    """
+    ordered = long.select(group, value).repartitionByRange(group, value).sortWithinPartitions(group, value)
+    tagged = ordered.select(
+        group,
+        value,
+        F.spark_partition_id().alias("_pid"),
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("_local"),
+    )
+    pieces = tagged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
+    before = F.sum("_cnt").over(Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.select(group, "_pid", "_first", F.coalesce(before, F.lit(0)).alias("_offset"), "_cnt")
+    sizes = pieces.groupBy(group).agg(F.sum("_cnt").alias("_n"))
+    wanted = sizes.select(
+        group,
+        "_n",
+        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"),
+    ).withColumn("_pos", (F.col("_n") - 1) * F.col("_p"))
+    ranks = wanted.select(group, F.explode(F.array_distinct(F.array(F.floor("_pos"), F.ceil("_pos")))).alias("_rank"))
+    ranked = tagged.join(small_dimension(pieces.select(group, "_pid", "_first", "_offset")), [group, "_pid"]).select(
+        group, value, (F.col("_offset") + F.col("_local") - F.col("_first")).alias("_rank")
+    )
+    picked = ranked.join(small_dimension(ranks.distinct()), [group, "_rank"])
+    lo = picked.select(group, F.col("_rank").alias("_lo_rank"), F.col(value).alias("_lo"))
+    hi = picked.select(group, F.col("_rank").alias("_hi_rank"), F.col(value).alias("_hi"))
+    q = (
+        wanted.withColumn("_lo_rank", F.floor("_pos"))
+        .withColumn("_hi_rank", F.ceil("_pos"))
+        .join(lo, [group, "_lo_rank"])
+        .join(hi, [group, "_hi_rank"])
+        .select(group, "_i", (F.col("_lo") + (F.col("_pos") - F.col("_lo_rank")) * (F.col("_hi") - F.col("_lo"))).alias("_v"))
+    )
+    return q.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("_i", "_v"))).alias("_q")).select(
+        group, F.transform("_q", lambda e: e["_v"]).alias("_q")
+    )
+
+
 def describe_columns(df: DataFrame, columns=NUMERIC_BAR_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each column.
 
-    Columns are unpivoted to (column_name, value) so one grouped aggregate covers
-    them all; NaN and NULL values are left out.
+    Columns are unpivoted to (column_name, value); NaN and NULL values are left
+    out.  Moments and extremes are partial aggregates; the quartiles come from
+    :func:`exact_quantiles`, which never holds a whole column in one task.
     """
     long = df.select(
         F.explode(
@@ -254,10 +302,10 @@ def describe_columns(df: DataFrame, columns=NUMERIC_BAR_COLUMNS) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sd"),
         F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
         F.max("value").alias("max"),
     )
-    return g.select(
+    q = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
+    return g.join(q, "column_name").select(
         "column_name",
         "count",
         "mean",
