@@ -40,3 +40,20 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_price_job_matches_sql(spark, sf_dir, duck, name, job, sql, key):
     assert_same_rows(job(spark, sf_dir), duck, sql, key=key)
+
+
+def test_approx_var_within_rank_tolerance(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    approx = {r.ticker: r for r in P.approx_var_screen(spark, sf_dir).collect()}
+    rets = P.load_series(spark, sf_dir).filter(F.col("ret").isNotNull())
+    per = rets.groupBy("ticker").agg(F.sort_array(F.collect_list("ret")).alias("r")).collect()
+    assert set(approx) == {p.ticker for p in per}
+    for p in per:
+        n = len(p.r)
+        a = approx[p.ticker]
+        assert a.n == n
+        for value, prob in ((a.var95 / 100, 0.05), (a.var99 / 100, 0.01)):
+            ranks = [i for i, v in enumerate(p.r, 1) if v == value]
+            assert ranks, "the approximate quantile is one of the returns"
+            assert min(abs(k - prob * n) for k in ranks) <= 0.01 * n + 1
