@@ -54,6 +54,6 @@ def test_approx_var_within_rank_tolerance(spark, sf_dir):
         a = approx[p.ticker]
         assert a.n == n
         for value, prob in ((a.var95 / 100, 0.05), (a.var99 / 100, 0.01)):
-            ranks = [i for i, v in enumerate(p.r, 1) if v == value]
+            ranks = [i for i, v in enumerate(p.r, 1) if abs(v - value) <= 1e-12 * max(1.0, abs(v))]
             assert ranks, "the approximate quantile is one of the returns"
             assert min(abs(k - prob * n) for k in ranks) <= 0.01 * n + 1
