@@ -9,8 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing Unicode white space, including tabs and no-break spaces.
-_EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+# Unicode white space trimmed from text edges: ASCII white space (tab, line feed, vertical tab,
+# form feed, carriage return, space), the Unicode space, line and paragraph separators, and the
+# zero-width no-break space (byte order mark).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r "
+    "\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
 
 # A Brazilian-formatted amount: optional minus, digits or dot-grouped thousands,
 # optional decimal comma with up to ten decimals.
@@ -25,8 +31,11 @@ def col_(c: str | Column) -> Column:
 
 
 def utrim(c: str | Column) -> Column:
-    """Trim leading and trailing Unicode white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    """Trim leading and trailing Unicode white space (plain ``trim`` only removes spaces).
+
+    ``trim`` with an explicit character set runs in one pass over each edge.
+    """
+    return F.trim(col_(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: str | Column) -> Column:
