@@ -56,7 +56,7 @@ def scratch_dir():
 
 @pytest.fixture(scope="session")
 def sf_dir():
-    """The small scale factor used for oracle comparisons."""
+    """The small scale factor used for SQL comparisons."""
     return os.path.join(data_root(), "sf0.01")
 
 

@@ -83,7 +83,7 @@ def test_statement_stream_matches_consolidation(spark, sf_dir):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_stream_queries_return_contract_columns(spark, tiny_dir):
+def test_stream_jobs_return_their_columns(spark, tiny_dir):
     from marketlake.plans import streams as S
 
     assert S.bar_stream_latest(spark, tiny_dir).columns == U.BAR_COLUMNS
