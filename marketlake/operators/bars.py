@@ -76,9 +76,19 @@ def with_simple_return(
     return series.withColumn(out, ret)
 
 
+SERIES_COLUMNS = ("ticker", "trade_date", "close", "volume", "received_at")
+
+
 def returns_series(price_bars: DataFrame, price: str = "close", **kw) -> DataFrame:
-    """price_bars -> current bars -> usable series -> simple return ``ret``."""
-    return with_simple_return(price_series(current_bars(price_bars, with_counts=False), price), price, **kw)
+    """price_bars -> current bars -> usable series -> simple return ``ret``.
+
+    Only the columns a series needs are kept before the dedup: the latest
+    delivery is the same row whichever columns are carried, and the scan then
+    reads only those columns.
+    """
+    cols = list(dict.fromkeys([*SERIES_COLUMNS[:2], price, *SERIES_COLUMNS[2:]]))
+    narrow = price_bars.select(*cols)
+    return with_simple_return(price_series(current_bars(narrow, with_counts=False), price), price, **kw)
 
 
 def trailing_period(current: DataFrame, period: str = "5y", order: str = "trade_date") -> DataFrame:

@@ -28,7 +28,7 @@ def _members(spark: SparkSession, base: str, universe: str) -> DataFrame:
 
 def universe_bars(spark: SparkSession, base: str, universe: str = "global") -> DataFrame:
     """Current bars of a universe's members with their display attributes."""
-    cur = load_current(spark, base).select("ticker", "trade_date", "close")
+    cur = load_current(spark, base, columns=["close"]).select("ticker", "trade_date", "close")
     return P.with_member_attributes(cur, _members(spark, base, universe)).select(
         "ticker", "trade_date", "close", "name", "country", "currency", "label"
     )
@@ -46,7 +46,7 @@ FROM cur JOIN mem ON cur.ticker = mem.ticker"""
 
 def common_date_panel(spark: SparkSession, base: str, universe: str = "global") -> DataFrame:
     """Usable closes of a universe's members on the dates where all of them have one."""
-    cur = load_current(spark, base)
+    cur = load_current(spark, base, columns=["close"])
     member_bars = P.restrict_to(B.price_series(cur), _members(spark, base, universe))
     return P.common_dates(member_bars.select("ticker", "trade_date", "close"))
 
@@ -61,7 +61,7 @@ SELECT ticker, trade_date, close FROM mb WHERE trade_date IN (SELECT trade_date
 
 def all_dates_panel(spark: SparkSession, base: str, universe: str = "global") -> DataFrame:
     """Daily panel of a universe on the union of its dates, forward-filled, with returns."""
-    cur = load_current(spark, base)
+    cur = load_current(spark, base, columns=["close"])
     member_bars = P.restrict_to(B.price_series(cur), _members(spark, base, universe)).select(
         F.lit(universe).alias("universe"), "ticker", "trade_date", "close"
     )
@@ -138,7 +138,7 @@ FROM f"""
 
 
 def _monthly_members(spark: SparkSession, base: str, universe: str) -> DataFrame:
-    monthly = B.monthly_bars(load_current(spark, base))
+    monthly = B.monthly_bars(load_current(spark, base, columns=["close", "adj_close", "volume"]))
     return P.restrict_to(monthly, _members(spark, base, universe))
 
 
@@ -200,7 +200,7 @@ SELECT ticker, last_month, dev, norm, CAST(row_number() OVER (ORDER BY norm ASC
 
 def business_day_calendar(spark: SparkSession, base: str, n: int = 21, calendar: str = "br_exchange") -> DataFrame:
     """The next ``n`` business days after each ticker's last current bar."""
-    last = load_current(spark, base).groupBy("ticker").agg(F.max("trade_date").alias("last_date"))
+    last = load_current(spark, base, columns=[]).groupBy("ticker").agg(F.max("trade_date").alias("last_date"))
     return C.next_business_days(last, read_table(spark, base, HOLIDAYS), n, calendar)
 
 

@@ -87,7 +87,7 @@ def index_member_bars(spark: SparkSession, base: str) -> DataFrame:
     members = index_portfolio_load(spark, base).select(
         "index_code", "code", F.concat(F.col("code"), F.lit(".SA")).alias("ticker"), "weight_pct"
     )
-    bars = load_current(spark, base).select("ticker", "trade_date", "close")
+    bars = load_current(spark, base, columns=["close"]).select("ticker", "trade_date", "close")
     return bars.join(small_dimension(members), "ticker").select(
         "index_code", "code", "ticker", "trade_date", "close", "weight_pct"
     )

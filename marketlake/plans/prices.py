@@ -69,8 +69,12 @@ def _bars(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, PRICE_BARS)
 
 
-def load_current(spark: SparkSession, base: str, with_counts: bool = False) -> DataFrame:
-    return B.current_bars(_bars(spark, base), with_counts=with_counts)
+def load_current(spark: SparkSession, base: str, with_counts: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """Current bars; ``columns`` narrows the scan to the bar fields a job needs."""
+    bars = _bars(spark, base)
+    if columns is not None:
+        bars = bars.select(*dict.fromkeys(["ticker", "trade_date", *columns, "received_at"]))
+    return B.current_bars(bars, with_counts=with_counts)
 
 
 def load_series(spark: SparkSession, base: str, **kw) -> DataFrame:
@@ -96,7 +100,7 @@ FROM cur JOIN c ON cur.ticker = c.ticker AND cur.trade_date = c.trade_date"""
 
 def trailing_bars(spark: SparkSession, base: str, period: str = "5y") -> DataFrame:
     """Current bars over a trailing period ending at the last trading date."""
-    cur = load_current(spark, base)
+    cur = load_current(spark, base, columns=["close", "adj_close", "volume"])
     return B.trailing_period(cur, period).select("ticker", "trade_date", "close", "adj_close", "volume")
 
 
@@ -107,7 +111,7 @@ WHERE trade_date > (SELECT CAST(max(trade_date) - INTERVAL 5 YEAR AS DATE) FROM
 
 def monthly_bars(spark: SparkSession, base: str) -> DataFrame:
     """Monthly bars: last usable close and adjusted close, summed volume, bar count."""
-    return B.monthly_bars(load_current(spark, base))
+    return B.monthly_bars(load_current(spark, base, columns=["close", "adj_close", "volume"]))
 
 
 MONTHLY_BARS_SQL = f"""WITH {CURRENT_BARS_CTE},
@@ -123,7 +127,7 @@ FROM l JOIN g ON l.ticker = g.ticker AND l.month = g.month"""
 
 def sparse_series_filter(spark: SparkSession, base: str, max_missing: int = 200) -> DataFrame:
     """Series whose usable closes miss at most ``max_missing`` of the panel's dates."""
-    cur = load_current(spark, base)
+    cur = load_current(spark, base, columns=["close"])
     n_dates = cur.select(F.count_distinct("trade_date")).scalar()
     per = cur.groupBy("ticker").agg(F.count_if(usable("close")).alias("present"))
     return (
