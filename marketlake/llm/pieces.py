@@ -8,6 +8,7 @@ automaton lists the entries, a test of two neighbours decides, and the ids are r
 from __future__ import annotations
 
 import codecs
+import gc
 import os
 import re
 from array import array
@@ -170,7 +171,7 @@ def encode_pieces(text: Column, model_file: str | None = None) -> Column:
     model = model_file or default_model()
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
+        codec = _codec(model)
         for texts in batches:
             yield _lists([codec.encode(t.as_py()) for t in texts])
 
@@ -182,7 +183,7 @@ def decode_pieces(ids: Column, model_file: str | None = None) -> Column:
     model = model_file or default_model()
 
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
+        codec = _codec(model)
         for lists in batches:
             yield pa.array([codec.decode(x.as_py() or []) for x in lists], pa.string())
 
@@ -194,7 +195,7 @@ def round_trip(text: Column, model_file: str | None = None) -> Column:
     model = model_file or default_model()
 
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
+        codec = _codec(model)
         for texts in batches:
             packed = [codec.encode(t.as_py()) for t in texts]
             back = pa.array([codec.decode(np.frombuffer(ids, np.int32).tolist()) for ids in packed], pa.string())
@@ -203,6 +204,12 @@ def round_trip(text: Column, model_file: str | None = None) -> Column:
     return arrow_udf(both, "struct<ids: array<int>, decoded: string>")(text)
 
 
+def _codec(model_file: str) -> PieceCodec:
+    # Nothing here forms cycles, and each collection would walk all remembered words again.
+    gc.disable()
+    return PieceCodec(model_file)
+
+
 def _lists(packed: list[bytes]) -> pa.Array:
     offsets = np.cumsum([0, *(len(ids) // 4 for ids in packed)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))

@@ -152,10 +152,13 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", find_personal_data(F.col("text")).alias("spans"))
     return docs.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
-        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))), 256).alias("base_sha256"),
+        *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
+        F.sha2(listed(of(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
