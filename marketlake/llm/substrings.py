@@ -89,10 +89,10 @@ def _document_runs(data: bytes, length: int) -> list[dict]:
 
 
 def _string_hashes(data: bytes, spans: list[dict], length: int) -> list[dict]:
-    """Two hashes and the start of every string that the spans of starts cover."""
+    """96 bits of hashes and the start of every string that the spans of starts cover."""
     starts = (at for span in spans if span["open"] for at in range(span["first"], span["last"] + 1))
     return [
-        {"one": _signed(xxh3_64_intdigest(data[at : at + length])), "two": _signed(xxh3_64_intdigest(data[at : at + length], 1)), "at": at}
+        {"one": _signed(xxh3_64_intdigest(data[at : at + length])), "two": _signed(xxh3_64_intdigest(data[at : at + length], 1)) >> 32, "at": at}
         for at in starts
     ]
 
@@ -150,10 +150,10 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .agg(F.collect_list(F.struct("first", "last", (~F.col("copy")).alias("open"))).alias("spans"))
     )
     spans = saved(spans)
-    hashes = pa.list_(pa.struct([("one", pa.int64()), ("two", pa.int64()), ("at", pa.int64())]))
+    hashes = pa.list_(pa.struct([("one", pa.int64()), ("two", pa.int32()), ("at", pa.int32())]))
     strings = (
         texts.join(spans.where(F.exists("spans", lambda s: s["open"])), "doc_id")
-        .select("doc_id", F.explode(_per_text(lambda d, s: _string_hashes(d, s, length), "array<struct<one: bigint, two: bigint, at: bigint>>", hashes, F.col("data"), F.col("spans"))).alias("string"))
+        .select("doc_id", F.explode(_per_text(lambda d, s: _string_hashes(d, s, length), "array<struct<one: bigint, two: int, at: int>>", hashes, F.col("data"), F.col("spans"))).alias("string"))
         .select("doc_id", "string.*")
     )
     nth = F.row_number().over(Window.partitionBy("one", "two").orderBy("doc_id", "at"))
