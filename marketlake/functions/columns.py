@@ -10,12 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space trimmed from text edges: ASCII white space (tab, line feed, vertical tab,
-# form feed, carriage return, space), the Unicode space, line and paragraph separators, and the
-# zero-width no-break space (byte order mark).
+# form feed, carriage return, space), next line, and the Unicode space, line and paragraph separators.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r "
-    "\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000\ufeff"
+    "\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # A Brazilian-formatted amount: optional minus, digits or dot-grouped thousands,
@@ -44,7 +43,7 @@ def is_blank(c: str | Column) -> Column:
     An anchored match stops at the first visible character, so long texts are
     not scanned to the end.
     """
-    return col_(c).rlike(r"^[\s\p{Z}\x{FEFF}]*$")
+    return col_(c).rlike(r"^[\t-\r\x{85}\p{Z}]*\z")
 
 
 def usable(c: str | Column) -> Column:

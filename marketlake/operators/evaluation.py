@@ -73,3 +73,29 @@ def classification_report(
 ) -> DataFrame:
     """Confusion metrics and AUC per group."""
     return confusion_metrics(df, by, label, prediction).join(roc_auc(df, by, label, score), by, "left")
+
+
+def class_measures(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """Precision, recall, F1 and support per group of ``keys`` and class of ``label`` and ``prediction``.
+
+    Each measure is 0 where its denominator is 0.  Classes named ``macro avg`` and ``weighted avg`` hold
+    the plain mean of the group's classes and the mean weighted by support.
+    """
+    seen = F.array(*[F.struct(F.col(c).cast("string").alias("class"), F.lit(c).alias("as")) for c in ("label", "prediction")])
+    hit = (F.col("label") == F.col("prediction")) & (F.col("seen.as") == "label")
+    counts = scored.select(*keys, "label", "prediction", F.explode(seen).alias("seen")).groupBy(*keys, F.col("seen.class").alias("class")).agg(
+        F.count_if(F.col("seen.as") == "label").alias("support"), F.count_if(F.col("seen.as") == "prediction").alias("_called"), F.count_if(hit).alias("_hits")
+    )
+
+    def share(part, whole):
+        return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
+
+    measures = counts.select(*keys, "class", share(F.col("_hits"), F.col("_called")).alias("precision"), share(F.col("_hits"), F.col("support")).alias("recall"), "support")
+    both = F.col("precision") + F.col("recall")
+    measures = measures.select(*keys, "class", "precision", "recall", share(2 * F.col("precision") * F.col("recall"), both).alias("f1"), "support")
+    names, total = ("precision", "recall", "f1"), F.sum("support")
+    plain = measures.groupBy(*keys).agg(F.lit("macro avg").alias("class"), *[F.avg(m).alias(m) for m in names], total.alias("support"))
+    weighted = measures.groupBy(*keys).agg(
+        F.lit("weighted avg").alias("class"), *[(F.sum(F.col(m) * F.col("support")) / total).alias(m) for m in names], total.alias("support")
+    )
+    return measures.unionByName(plain).unionByName(weighted)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import file_name, utrim
-from marketlake.sources.tables import small_dimension
 
 PORTFOLIO_PREFIX = "landing/b3/"
 PROCESSED_PREFIX = "processed/b3/transform_1/"
@@ -37,7 +36,7 @@ def tag_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
         "path", "name", "_len", F.explode(F.sequence(F.lit(1), name_len - F.col("_len") + 1)).alias("_pos")
     )
     pieces = starts.select("path", F.substring(F.col("name"), F.col("_pos"), F.col("_len")).alias("index_code"))
-    hits = pieces.join(small_dimension(codes), "index_code").distinct()
+    hits = pieces.join(codes, "index_code").distinct()
     return hits.groupBy("path").agg(
         F.min_by("index_code", "list_position").alias("index_code"),
         F.count_distinct("index_code").alias("matched_codes"),
@@ -52,8 +51,13 @@ def validate_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
     tagged = files.join(by_name, "path", "left")
     need_content = tagged.filter((F.col("length") > 0) & F.col("_name_code").isNull())
     text = need_content.select("path", F.lower(F.decode("content", "ISO-8859-1")).alias("_text"))
-    codes = small_dimension(catalog.select(F.col("index_code").alias("_code"), "list_position"))
-    found = text.join(codes, F.col("_text").contains(F.lower(F.col("_code")))).groupBy("path").agg(
+    codes = catalog.select(F.col("index_code").alias("_code"), F.lower("index_code").alias("_part"), "list_position")
+    # Every part of the text as long as some code meets the codes by equality.
+    lengths = codes.select(F.sort_array(F.collect_set(F.length("_part")))).scalar()
+    sized = text.select("path", "_text", F.explode(lengths).alias("_len")).where(F.length("_text") >= F.col("_len"))
+    begins = F.sequence(F.lit(1), F.length("_text") - F.col("_len") + 1)
+    parts = F.array_distinct(F.transform(begins, lambda at: F.substring(F.col("_text"), at, F.col("_len"))))
+    found = sized.select("path", F.explode(parts).alias("_part")).join(codes, "_part").groupBy("path").agg(
         F.min_by("_code", "list_position").alias("_content_code")
     )
     out = tagged.join(found, "path", "left")
@@ -94,7 +98,7 @@ def file_lines(files: DataFrame, charset: str = "ISO-8859-1") -> DataFrame:
     A final line break does not start another line.
     """
     text = F.decode("content", charset)
-    body = F.regexp_replace(text, r"\r?\n$", "")
+    body = F.regexp_replace(text, r"\r?\n\z", "")
     arr = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(F.split(body, r"\r?\n", -1))
     with_arr = files.select("path", arr.alias("_lines"))
     return with_arr.select(
@@ -152,7 +156,8 @@ def rejects(lines: DataFrame) -> DataFrame:
     """Body lines that are not constituent rows, with the reason: ``fields`` or ``number``."""
     body = body_lines(lines)
     f = _fields(F.col("line"))
-    bad_number = _qty(f).isNull() | _weight(f, "double").isNull()
+    # NaN and infinite weights are no numbers either: neither lies below infinity.
+    bad_number = _qty(f).isNull() | ~F.coalesce(F.abs(_weight(f, "double")) < float("inf"), F.lit(False))
     reason = F.when(~is_accepted(F.col("line")), F.lit("fields")).when(bad_number, F.lit("number"))
     return body.select("path", "line_no", "line", reason.alias("reason")).filter(F.col("reason").isNotNull())
 

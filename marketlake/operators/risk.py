@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import nan_to_null, safe_div, usable
@@ -27,7 +27,7 @@ from marketlake.operators.series import (
     with_rolling_sharpe,
     with_rolling_volatility,
 )
-from marketlake.sources.tables import small_dimension
+from marketlake.operators.ranking import numbered, ranked
 
 # Standard normal quantiles at 5% and 1%, used by the parametric VaR.
 Z_95 = -1.6448536
@@ -96,6 +96,32 @@ def risk_report(series: DataFrame, vol_window: int = 21, sharpe_window: int = 63
     )
 
 
+def risk_status(series: DataFrame) -> DataFrame:
+    """Latest return, volatility, Sharpe ratio and drawdown per series, with the share of its rows that were
+    less volatile and the mean of its worst returns (CVaR at 99%).
+
+    Only rows with all three rolling statistics count.  A series has one row per trading date at most, so
+    its statistics are exact.
+    """
+    full = with_drawdown(with_rolling_sharpe(with_rolling_volatility(series)))
+    rows = full.filter(F.col("ret").isNotNull() & F.col("vol21").isNotNull() & F.col("sharpe63").isNotNull())
+    g = rows.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max_by(F.struct("trade_date", "ret", "vol21", "sharpe63", "drawdown"), "trade_date").alias("_last"),
+        F.percentile("ret", F.lit(0.01)).alias("_q01"),
+        F.collect_list(F.struct("ret", "vol21")).alias("_rows"),
+    )
+    calmer = F.size(F.filter("_rows", lambda r: r["vol21"] < F.col("_last.vol21") - 1e-12))
+    worst = F.filter("_rows", lambda r: r["ret"] <= F.col("_q01"))
+    total = F.aggregate(worst, F.lit(0.0), lambda s, r: s + r["ret"])
+    return g.select(
+        "ticker", "n", F.col("_last.trade_date").alias("last_date"),
+        (F.col("_last.ret") * 100).alias("last_ret"), (F.col("_last.vol21") * 100).alias("last_vol"),
+        F.col("_last.sharpe63").alias("last_sharpe"), (F.col("_last.drawdown") * 100).alias("last_drawdown"),
+        (100 * calmer / F.col("n")).alias("vol_pct"), (100 * total / F.size(worst)).alias("cvar99"),
+    )
+
+
 def drawdown_screen(series: DataFrame, price: str = "close") -> DataFrame:
     """Current drawdown of each series from its highest price, ranked deepest first.
 
@@ -110,8 +136,7 @@ def drawdown_screen(series: DataFrame, price: str = "close") -> DataFrame:
     g = g.withColumn(
         "current_dd", safe_div(F.col("last_close") - F.col("max_close"), F.col("max_close")) * 100
     )
-    order = Window.orderBy(F.col("current_dd").asc_nulls_last(), F.col("ticker"))
-    return g.withColumn("rank", F.row_number().over(order))
+    return ranked(g, F.col("current_dd").asc_nulls_last(), F.col("ticker"))
 
 
 def volatility_levels(with_vol: DataFrame, vol: str = "vol21") -> DataFrame:
@@ -236,47 +261,24 @@ NUMERIC_BAR_COLUMNS = ("open", "high", "low", "close", "adj_close", "volume")
 def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
     """Exact linear-interpolation quantiles at (n-1)p of ``value`` per ``group``, for groups of any size.
 
-    No group is gathered into one task: rows are range-partitioned on
-    (group, value) and sorted within partitions, so a large group spreads over
-    many partitions.  Each row's rank inside its group is its position in its
-    partition plus the sizes of the group's pieces in earlier partitions (a small
-    table with one row per partition and group).  Only the rows at the needed
-    ranks are kept.  Returns (group, _q) with ``_q`` the quantiles in ``probs``
-    order.
+    All rows are numbered in the order of group and value, so a large group spreads over many tasks.  A
+    group's first number and size tell which two numbers each quantile lies between; only those rows are
+    gathered.  Returns (group, _q) with ``_q`` the quantiles in ``probs`` order.
     """
-    ordered = long.select(group, value).repartitionByRange(group, value).sortWithinPartitions(group, value)
-    tagged = ordered.select(
-        group,
-        value,
-        F.spark_partition_id().alias("_pid"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("_local"),
-    )
-    pieces = tagged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
-    before = F.sum("_cnt").over(Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    pieces = pieces.select(group, "_pid", "_first", F.coalesce(before, F.lit(0)).alias("_offset"), "_cnt")
-    sizes = pieces.groupBy(group).agg(F.sum("_cnt").alias("_n"))
-    wanted = sizes.select(
-        group,
-        "_n",
-        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"),
-    ).withColumn("_pos", (F.col("_n") - 1) * F.col("_p"))
-    ranks = wanted.select(group, F.explode(F.array_distinct(F.array(F.floor("_pos"), F.ceil("_pos")))).alias("_rank"))
-    ranked = tagged.join(small_dimension(pieces.select(group, "_pid", "_first", "_offset")), [group, "_pid"]).select(
-        group, value, (F.col("_offset") + F.col("_local") - F.col("_first")).alias("_rank")
-    )
-    picked = ranked.join(small_dimension(ranks.distinct()), [group, "_rank"])
-    lo = picked.select(group, F.col("_rank").alias("_lo_rank"), F.col(value).alias("_lo"))
-    hi = picked.select(group, F.col("_rank").alias("_hi_rank"), F.col(value).alias("_hi"))
-    q = (
-        wanted.withColumn("_lo_rank", F.floor("_pos"))
-        .withColumn("_hi_rank", F.ceil("_pos"))
-        .join(lo, [group, "_lo_rank"])
-        .join(hi, [group, "_hi_rank"])
-        .select(group, "_i", (F.col("_lo") + (F.col("_pos") - F.col("_lo_rank")) * (F.col("_hi") - F.col("_lo"))).alias("_v"))
-    )
-    return q.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("_i", "_v"))).alias("_q")).select(
-        group, F.transform("_q", lambda e: e["_v"]).alias("_q")
-    )
+    rows = numbered(long.select(group, value), F.col(group), F.col(value))
+    groups = rows.groupBy(group).agg(F.min("position").alias("_first"), (F.count(F.lit(1)) - 1).alias("_last"))
+    wanted = F.transform(F.array(*[F.lit(float(p)) for p in probs]), lambda p: F.col("_last") * p)
+    groups = groups.select(group, "_first", wanted.alias("_at"))
+    needed = F.flatten(F.transform("_at", lambda at: F.array(F.floor(at), F.ceil(at))))
+    place = F.col("position") - F.col("_first")
+    near = rows.join(F.broadcast(groups), group).where(F.array_contains(needed, place))
+    found = near.groupBy(group, "_at").agg(F.map_from_entries(F.collect_set(F.struct(place.alias("k"), F.col(value)))).alias("_v"))
+
+    def between(at: Column) -> Column:
+        low, high = F.element_at("_v", F.floor(at)), F.element_at("_v", F.ceil(at))
+        return low + (at - F.floor(at)) * (high - low)
+
+    return found.select(group, F.transform("_at", between).alias("_q"))
 
 
 def describe_columns(df: DataFrame, columns=NUMERIC_BAR_COLUMNS) -> DataFrame:
@@ -284,7 +286,8 @@ def describe_columns(df: DataFrame, columns=NUMERIC_BAR_COLUMNS) -> DataFrame:
 
     Columns are unpivoted to (column_name, value); NaN and NULL values are left
     out.  Moments and extremes are partial aggregates; the quartiles come from
-    :func:`exact_quantiles`, which never holds a whole column in one task.
+    :func:`exact_quantiles`, which never holds a whole column in one task.  A column
+    without usable values has count 0 and no statistics.
     """
     long = df.select(
         F.explode(
@@ -305,9 +308,10 @@ def describe_columns(df: DataFrame, columns=NUMERIC_BAR_COLUMNS) -> DataFrame:
         F.max("value").alias("max"),
     )
     q = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
-    return g.join(q, "column_name").select(
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(F.broadcast(g.join(q, "column_name")), "column_name", "left").select(
         "column_name",
-        "count",
+        F.coalesce("count", F.lit(0)).alias("count"),
         "mean",
         "sd",
         "min",

@@ -275,7 +275,7 @@ g AS (SELECT ticker, count(*) AS n, regr_slope(close, x) AS slope, regr_intercep
 h AS (SELECT *, CASE WHEN syy > 0 THEN greatest(least(r2raw, 1.0), 0.0) END AS r2,
         intercept + slope * (n - 1) AS fit_last FROM g),
 s AS (SELECT *, CASE WHEN syy > 0 THEN sqrt((1 - r2) * syy / sxx / (n - 2)) END AS se, n - 2 AS nu FROM h)
-SELECT ticker, n, slope, intercept, r2, se, CASE WHEN syy > 0 THEN {p_value_sql('r2', 'nu')} END AS p_value,
+SELECT ticker, n, slope, intercept, r2, se, CASE WHEN se > 0 THEN {p_value_sql('r2', 'nu')} END AS p_value,
   CASE WHEN fit_last = 0 THEN NULL ELSE (last_close - fit_last) / fit_last * 100 END AS dev_last_pct,
   CASE WHEN ma_last = 0 THEN NULL ELSE (last_close - ma_last) / ma_last * 100 END AS ma_dist_pct,
   CAST(row_number() OVER (ORDER BY slope DESC NULLS LAST, ticker) AS INT) AS rank
@@ -349,3 +349,33 @@ def asset_cluster_centroids(spark: SparkSession, base: str) -> DataFrame:
 
     _, centroids = cluster_profiles(_profile(spark, base))
     return centroids
+
+
+def asset_cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Number and names of the assets in each cluster."""
+    return asset_clustering(spark, base).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("assets"), F.sort_array(F.collect_list("ticker")).alias("tickers")
+    )
+
+
+def return_correlations(spark: SparkSession, base: str, universe: str = "global") -> DataFrame:
+    """Pearson correlation of daily returns between every two members of a universe on the dates they share."""
+    ret = P.restrict_to(load_series(spark, base), _members(spark, base, universe)).filter(F.col("ret").isNotNull())
+    a = ret.select("trade_date", F.col("ticker").alias("ticker_a"), F.col("ret").alias("_a"))
+    b = ret.select("trade_date", F.col("ticker").alias("ticker_b"), F.col("ret").alias("_b"))
+    moves = (F.min("_a") < F.max("_a")) & (F.min("_b") < F.max("_b"))
+    return (
+        a.join(b, "trade_date")
+        .filter(F.col("ticker_a") < F.col("ticker_b"))
+        .groupBy("ticker_a", "ticker_b")
+        .agg(F.count(F.lit(1)).alias("n"), F.when(moves, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("_a", "_b")))).alias("corr"))
+        .filter(F.col("n") >= 2)
+    )
+
+
+RETURN_CORRELATIONS_SQL = f"""WITH {SERIES_CTES},
+r AS (SELECT ticker, trade_date, ret FROM ser WHERE ret IS NOT NULL
+      AND ticker IN (SELECT ticker FROM universe_members WHERE universe = 'global'))
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS n,
+  CASE WHEN min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret) THEN corr(a.ret, b.ret) END AS corr
+FROM r a JOIN r b ON a.trade_date = b.trade_date AND a.ticker < b.ticker GROUP BY ALL HAVING count(*) >= 2"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators import audit as A
@@ -14,7 +14,6 @@ from marketlake.sources.tables import (
     LOAD_AUDIT,
     PROCESSED_FILES,
     read_table,
-    small_dimension,
 )
 
 
@@ -48,7 +47,7 @@ def latest_landed_file(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _latest_usable(spark: SparkSession, base: str) -> DataFrame:
-    usable = _tagged(spark, base).filter((F.col("length") > 0) & F.lower(F.col("name")).endswith(".csv"))
+    usable = _tagged(spark, base).filter((F.col("length") > 0) & F.col("name").endswith(".csv"))
     latest = usable.groupBy("index_code").agg(
         F.max_by("path", F.struct("modification_time", "path")).alias("path")
     )
@@ -88,11 +87,21 @@ def index_member_bars(spark: SparkSession, base: str) -> DataFrame:
         "index_code", "code", F.concat(F.col("code"), F.lit(".SA")).alias("ticker"), "weight_pct"
     )
     bars = load_current(spark, base, columns=["close"]).select("ticker", "trade_date", "close")
-    return bars.join(small_dimension(members), "ticker").select(
+    return bars.join(members, "ticker").select(
         "index_code", "code", "ticker", "trade_date", "close", "weight_pct"
     )
 
 
+def index_member_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Per index and date, constituents' weights scaled to the constituents that have a bar that day."""
+    members = index_portfolio_load(spark, base).filter(F.col("weight_pct").isNotNull())
+    members = members.select("index_code", "code", "weight_pct", F.concat("code", F.lit(".SA")).alias("ticker"))
+    rows = load_current(spark, base, columns=["close"]).select("ticker", "trade_date").join(members, "ticker")
+    total = F.sum(F.col("weight_pct").cast("double")).over(Window.partitionBy("index_code", "trade_date"))
+    scaled = F.when(total != 0, 100 * F.col("weight_pct").cast("double") / total)
+    return rows.select("index_code", "trade_date", "code", "weight_pct", scaled.alias("day_weight_pct"))
+
+
 def load_restart_plan(spark: SparkSession, base: str) -> DataFrame:
     """Index downloads still to run after a stop, each with the reason."""
     expected = _catalog(spark, base).select(
@@ -164,7 +173,7 @@ ln AS (SELECT path, index_code, len(arr) AS n_lines, generate_subscripts(arr, 1)
 body AS (SELECT *, string_split(line, ';') AS f FROM ln WHERE line_no > 2 AND line_no <= n_lines - 2)"""
 
 LATEST_USABLE_CTE = r"""lu AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY index_code ORDER BY modification_time DESC, path DESC) AS rn
-  FROM tf WHERE length > 0 AND ends_with(lower(name), '.csv')) t WHERE rn = 1)"""
+  FROM tf WHERE length > 0 AND ends_with(name, '.csv')) t WHERE rn = 1)"""
 
 INDEX_PORTFOLIO_LOAD_SQL = f"""WITH {FILES_CTES},
 {LATEST_USABLE_CTE},
@@ -213,3 +222,8 @@ runs AS (SELECT pipeline, stage, step, key, count(DISTINCT run_id) AS runs FROM
 SELECT r.pipeline, r.stage, r.step, r.key, status, failure_point, run_id, ts, records, runs
 FROM r JOIN runs ON r.pipeline = runs.pipeline AND r.stage = runs.stage AND r.step = runs.step AND r.key = runs.key
 WHERE rn = 1"""
+
+INDEX_MEMBER_WEIGHTS_SQL = f"""WITH pl AS ({INDEX_PORTFOLIO_LOAD_SQL}), {CURRENT_BARS_CTE}
+SELECT index_code, trade_date, code, weight_pct,
+  100 * weight_pct::DOUBLE / nullif(sum(weight_pct::DOUBLE) OVER (PARTITION BY index_code, trade_date), 0) AS day_weight_pct
+FROM pl JOIN cur ON cur.ticker = pl.code || '.SA' WHERE weight_pct IS NOT NULL"""

@@ -329,6 +329,11 @@ def risk_report(spark: SparkSession, base: str) -> DataFrame:
     return R.risk_report(load_series(spark, base))
 
 
+def risk_status(spark: SparkSession, base: str) -> DataFrame:
+    """Where each series stands: its latest return, volatility, Sharpe ratio and drawdown against its own history."""
+    return R.risk_status(load_series(spark, base))
+
+
 RISK_REPORT_CTES = f"""{SERIES_CTES},
 st AS (SELECT *, {VOL21_SQL_EXPR} AS vol21, {SHARPE63_SQL_EXPR} AS sharpe63, {DRAWDOWN_SQL_EXPR} AS drawdown FROM ser),
 k AS (SELECT * FROM st WHERE ret IS NOT NULL AND vol21 IS NOT NULL AND sharpe63 IS NOT NULL),

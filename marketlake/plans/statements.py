@@ -83,7 +83,7 @@ def statement_archive_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def sql_trim(c: str) -> str:
     """Trim leading and trailing Unicode white space in DuckDB SQL."""
-    return f"regexp_replace({c}, '^[\\s\\x0B\\p{{Z}}\\x{{FEFF}}]+|[\\s\\x0B\\p{{Z}}\\x{{FEFF}}]+$', '', 'g')"
+    return f"regexp_replace({c}, '^[\\t-\\r\\x{{85}}\\p{{Z}}]+|[\\t-\\r\\x{{85}}\\p{{Z}}]+$', '', 'g')"
 
 
 def _digits(c: str) -> str:

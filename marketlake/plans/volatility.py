@@ -47,6 +47,18 @@ def time_split(spark: SparkSession, base: str) -> DataFrame:
     return V.with_time_split(labelled).select("ticker", "trade_date", "position", "split")
 
 
+def embargoed_time_split(spark: SparkSession, base: str) -> DataFrame:
+    """The chronological split without look-ahead: training rows whose labels use prices of the test period are set aside."""
+    labelled = V.with_targets(load_series(spark, base)).filter(F.col("label").isNotNull())
+    split = V.with_time_split(labelled).select("ticker", "trade_date", "split")
+    dated = split.join(volatility_targets(spark, base).select("ticker", "trade_date", "target_date"), ["ticker", "trade_date"])
+    test_begins = F.min(F.when(F.col("split") == "test", F.col("trade_date"))).over(Window.partitionBy("ticker"))
+    looks_ahead = (F.col("split") == "train") & (F.col("target_date") >= test_begins)
+    return dated.select(
+        "ticker", "trade_date", "target_date", F.when(looks_ahead, F.lit("embargo")).otherwise(F.col("split")).alias("split")
+    )
+
+
 def feature_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation of each feature with future volatility per series, labelled and ranked."""
     frame = _frame(spark, base)
@@ -136,6 +148,11 @@ def volatility_direction_report(spark: SparkSession, base: str) -> DataFrame:
     return EV.classification_report(scored, ["ticker", "split"], score="p_up")
 
 
+def volatility_classification_report(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall, F1 and support of the per-series trees per class, with plain and weighted averages."""
+    return EV.class_measures(volatility_direction_model(spark, base), ["ticker", "split"])
+
+
 def volatility_direction_models(spark: SparkSession, base: str) -> DataFrame:
     """The fitted per-series trees as JSON, one row per ticker, ready to save."""
     rows = V.with_time_split(_model_rows(spark, base)).withColumn("is_train", F.col("split") == "train")

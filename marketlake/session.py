@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,11 +30,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, or the warehouse where that is unset: folders that all machines share."""
+    return checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_intermediate"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the session's checkpoint folder and return a plan that reads it back.
+    """Write ``df`` once to the shared folder and return a scan of what was written.
 
-    Used before writing a result over the data it was computed from, and before
-    iterative model fitting, so a lost executor recomputes from durable files
-    rather than from the whole upstream plan.
+    Used where a result is read more than once and has to be the same each time.  A lost executor then
+    costs a second read, not the upstream plan, and Spark knows the size of what it joins.
     """
-    return df.checkpoint(eager=True)
+    path = f"{shared_folder(df.sparkSession).rstrip('/')}/written-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,8 +3,8 @@
 ZIP archives are not splittable, so each archive is read by one task with
 Python's ``zipfile`` inside ``mapInPandas``; lines are yielded in bounded
 batches so a large member never becomes one huge Arrow batch.  Binding columns
-by header name happens afterwards in Spark: each member's header is a small
-table broadcast to its lines.
+by header name happens afterwards in Spark, by a join of each member's lines
+with its header.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from marketlake.sources.tables import small_dimension
-
 UNPACKED_SCHEMA = StructType(
     [
         StructField("path", StringType()),
@@ -68,9 +67,9 @@ def _unpack_batches(batches):
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    members = [m for m in zf.infolist() if m.filename.lower().endswith(".csv")]
+                    members = [m for m in zf.infolist() if m.filename.endswith(".csv")]
                     payloads = [(m.filename, zf.read(m)) for m in members]
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, KeyError, RuntimeError):
+            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, KeyError, RuntimeError, zlib.error):
                 yield pd.DataFrame({"path": [path], "member": [None], "line_no": [None], "line": [None], "status": ["failed"]}).astype(
                     {"line_no": "Int64"}
                 )
@@ -98,7 +97,7 @@ def bind_statement_members(unpacked: DataFrame, fields=STATEMENT_FIELDS) -> tupl
     headers = ok.filter(F.col("line_no") == 1).select(
         "path", "member", F.transform(F.split("line", ";", -1), lambda h: F.lower(F.trim(h))).alias("_header")
     )
-    body = ok.filter(F.col("line_no") > 1).join(small_dimension(headers), ["path", "member"])
+    body = ok.filter(F.col("line_no") > 1).join(headers, ["path", "member"])
     body = body.withColumn("_f", F.split("line", ";", -1))
     fits = F.size("_f") == F.size("_header")
     rows = body.filter(fits)
@@ -114,6 +113,6 @@ def bind_statement_members(unpacked: DataFrame, fields=STATEMENT_FIELDS) -> tupl
         *cols,
     )
     rejects = body.filter(~fits).select(
-        "path", "member", "line_no", "line", F.size("_f").alias("fields"), F.size("_header").alias("header_fields")
+        "path", "member", "line_no", "line", F.size("_f").cast("bigint").alias("fields"), F.size("_header").cast("bigint").alias("header_fields")
     )
     return rows, rejects

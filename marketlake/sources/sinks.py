@@ -16,6 +16,7 @@ from marketlake.operators import audit as A
 from marketlake.operators import portfolios as PF
 from marketlake.operators import statements as ST
 from marketlake.operators.bars import current_bars
+from marketlake.session import cut_lineage
 from marketlake.sources import archives as AR
 from marketlake.sources.tables import (
     COMPANY_REGISTRY,
@@ -45,7 +46,7 @@ def write_current_bars(spark: SparkSession, base: str, out_path: str) -> DataFra
     rewrites identical partitions.
     """
     cur = current_bars(read_table(spark, base, PRICE_BARS)).withColumn("trade_year", F.year("trade_date"))
-    write_partitions(cur.repartition("trade_year"), out_path, ["trade_year"])
+    write_partitions(cur.repartition(F.col("trade_year"), F.pmod(F.hash("ticker"), F.lit(16))), out_path, ["trade_year"])
     return spark.read.parquet(out_path).drop("trade_year")
 
 
@@ -64,7 +65,7 @@ def load_index_portfolios(
     valid = files.join(checks.filter(F.col("status") == "valid").select("path"), "path", "left_semi")
     tags = PF.tag_files(valid, catalog)
     tagged = valid.join(tags, "path")
-    usable = tagged.filter((F.col("length") > 0) & F.lower(F.col("name")).endswith(".csv"))
+    usable = tagged.filter((F.col("length") > 0) & F.col("name").endswith(".csv"))
     latest = usable.groupBy("index_code").agg(F.max_by("path", F.struct("modification_time", "path")).alias("path"))
     chosen = usable.join(latest, ["index_code", "path"])
     lines = PF.file_lines(chosen).cache()
@@ -72,7 +73,8 @@ def load_index_portfolios(
         "index_code", "code", "name", "share_type", "theoretical_qty", "weight_pct", F.col("path").alias("source_path")
     )
     write_partitions(rows, f"{out_root}/constituents", ["index_code"])
-    PF.rejects(lines).write.mode("append").parquet(f"{out_root}/rejects")
+    rejected = PF.rejects(lines).join(chosen.select("path", "index_code"), "path")
+    write_partitions(rejected, f"{out_root}/rejects", ["index_code"])
     written = spark.read.parquet(f"{out_root}/constituents").select("index_code").distinct()
     processed = written.select(F.concat(F.lit(PF.PROCESSED_PREFIX), "index_code", F.lit(".csv")).alias("path"))
     all_processed = read_table(spark, base, PROCESSED_FILES).select("path").unionByName(processed)
@@ -93,7 +95,7 @@ def load_index_portfolios(
     return {
         "checks": checks,
         "constituents": spark.read.parquet(f"{out_root}/constituents"),
-        "rejects": spark.read.parquet(f"{out_root}/rejects"),
+        "rejects": spark.read.schema(rejected.schema).parquet(f"{out_root}/rejects"),
     }
 
 
@@ -102,19 +104,26 @@ def write_consolidated_statements(
 ) -> DataFrame:
     """Consolidate statement lines into ``statements`` partitioned by (statement, year).
 
-    Only partitions marked ``replace`` (the two newest years) or ``load`` (missing
-    or failed before) are overwritten.  Lines that fail parsing go to
-    ``quarantine``; one audit record per statement is appended.
+    The two newest years are replaced; older ones are written if they failed before or the table lacks
+    them.  Lines that fail parsing go to ``quarantine``, partitioned alike, so a rerun replaces them too;
+    one audit record per statement is appended.
     """
     raw = read_table(spark, base, STATEMENT_LINES)
     audit_state = A.latest_by_key(read_table(spark, base, LOAD_AUDIT), "quarterly_statements", "extract_zip").select(
         F.regexp_extract("key", r"^itr_cia_aberta_(\d{4})\.zip$", 1).try_cast("int").alias("year"), "last_status"
     ).filter(F.col("year").isNotNull())
-    actions = ST.year_actions(raw, audit_state).filter(F.col("action").isin("replace", "load"))
+    actions = ST.year_actions(raw, audit_state)
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{out_root}/statements")
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).exists(table):
+        there = spark.read.parquet(f"{out_root}/statements").select("statement", "year").distinct().withColumn("_there", F.lit(True))
+        actions = actions.join(there, ["statement", "year"], "left")
+    else:
+        actions = actions.withColumn("_there", F.lit(None).cast("boolean"))
+    actions = cut_lineage(actions.filter(F.col("action").isin("replace", "load") | F.col("_there").isNull()))
     latest = ST.latest_deliveries(raw)
     todo = latest.join(F.broadcast(actions.select("statement", "year")), ["statement", "year"], "left_semi")
     write_partitions(ST.consolidate(todo), f"{out_root}/statements", ["statement", "year"])
-    ST.line_problems(todo).write.mode("append").parquet(f"{out_root}/quarantine")
+    write_partitions(ST.line_problems(todo), f"{out_root}/quarantine", ["statement", "year"])
     per_statement = todo.groupBy("statement").agg(F.count(F.lit(1)).alias("_rows"))
     results = per_statement.select(
         F.concat(F.lit("itr_cia_aberta_"), "statement").alias("key"),
@@ -139,14 +148,13 @@ def write_split_by_ticker(
     statement kinds are a small fixed set; each write is a distributed job.
     Unmatched tickers and one audit record per (ticker, statement) follow.
     """
-    split = ST.split_by_ticker(consolidated, registry).withColumn(
-        "ticker_code", F.regexp_replace("ticker", r"\.SA$", "")
-    )
+    code = F.regexp_replace("ticker", r"\.SA$", "")
+    split = cut_lineage(ST.split_by_ticker(consolidated, registry).withColumn("ticker_code", code))
     kinds = [r.statement for r in consolidated.select("statement").distinct().collect()]
     for kind in sorted(kinds):
         (
             split.filter(F.col("statement") == kind)
-            .repartition("ticker_code")
+            .repartition(F.col("ticker_code"), F.pmod("line_no", F.lit(ST.KEY_PARTS)))
             .write.mode("overwrite")
             .partitionBy("ticker_code")
             .parquet(f"{out_root}/by_ticker/statement={kind}")

@@ -8,7 +8,6 @@ filters into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PRICE_BARS = "price_bars"
 STATEMENT_LINES = "statement_lines"
@@ -30,14 +29,3 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one landing table of the folder ``base``."""
     return spark.read.parquet(table_path(base, name))
 
-
-def small_dimension(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
-
-    The row count is checked with a bounded scan (``limit(max_rows + 1)``), so the
-    check itself never reads more than the limit.  Larger inputs are returned
-    unchanged and joined with a shuffle (and AQE's skew handling).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -83,7 +83,10 @@ def upsert_bars(batch: DataFrame, table_path: str) -> DataFrame:
 
 
 def stream_source(spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files of one table in ``source_dir`` read as a stream (the schema comes from the files)."""
+    """One table in ``source_dir`` read as a stream, be it a file, several, or a folder of part files; they give the schema."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(source_dir, file_glob)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(folder):
+        source_dir, file_glob = folder.toString(), "*.parquet"
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -143,7 +146,7 @@ def upsert_metrics(batch: DataFrame, bars_path: str, metrics_path: str, buckets:
     spark = batch.sparkSession
     touched = batch.select("ticker").distinct()
     bars = read_current_bars(spark, bars_path).join(F.broadcast(touched), "ticker", "left_semi")
-    fresh = series_metrics(bars).withColumn("bucket", F.abs(F.hash("ticker")) % buckets)
+    fresh = series_metrics(bars).withColumn("bucket", F.pmod(F.hash("ticker"), F.lit(buckets)))
 
     def keep_fresh(combined: DataFrame) -> DataFrame:
         # rows of touched tickers are replaced by their recomputed metrics

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marketlake.plans import panels as P
+from marketlake.plans.portfolios import INDEX_MEMBER_WEIGHTS_SQL, index_member_weights
 from tests.frames import assert_same_rows
 
 CASES = [
@@ -20,6 +21,8 @@ CASES = [
     ("trend_screen", P.trend_screen, P.TREND_SCREEN_SQL, ["ticker"]),
     ("capm_screen", P.capm_screen, P.CAPM_SCREEN_SQL, ["ticker"]),
     ("return_vol_fit_line", P.return_vol_fit_line, P.RETURN_VOL_FIT_LINE_SQL, ["ticker", "i"]),
+    ("return_correlations", P.return_correlations, P.RETURN_CORRELATIONS_SQL, ["ticker_a", "ticker_b"]),
+    ("index_member_weights", index_member_weights, INDEX_MEMBER_WEIGHTS_SQL, ["index_code", "trade_date", "code"]),
     ("confidence_ellipse", P.confidence_ellipse, P.CONFIDENCE_ELLIPSE_SQL, ["ticker", "j"]),
 ]
 

@@ -38,12 +38,19 @@ def test_portfolio_load_writes_partitions_rejects_and_audit(spark, sf_dir):
 def test_statement_consolidation_writes_refreshed_years(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="st-")
     written = K.write_consolidated_statements(spark, sf_dir, root, "run-1", TS)
-    actions = PS.statement_year_refresh(spark, sf_dir).filter(F.col("action").isin("replace", "load"))
-    want = {(r.statement, r.year) for r in actions.collect()}
-    got = {(r.statement, r.year) for r in written.select("statement", "year").distinct().collect()}
-    assert got == want
+    actions = {(r.statement, r.year): r.action for r in PS.statement_year_refresh(spark, sf_dir).collect()}
+    assert {(r.statement, r.year) for r in written.select("statement", "year").distinct().collect()} == set(actions)
     assert spark.read.parquet(os.path.join(root, "load_audit")).count() > 0
 
+    def files():
+        return {(s, y): os.listdir(os.path.join(root, "statements", f"statement={s}", f"year={y}")) for s, y in actions}
+
+    before, bad = files(), spark.read.parquet(os.path.join(root, "quarantine")).count()
+    K.write_consolidated_statements(spark, sf_dir, root, "run-2", TS)
+    after = files()
+    assert {key for key in actions if before[key] != after[key]} == {key for key, a in actions.items() if a != "skip"}
+    assert spark.read.parquet(os.path.join(root, "quarantine")).count() == bad
+
 
 def test_split_by_ticker_replaces_whole_statement(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="split-")
