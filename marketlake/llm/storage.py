@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+from marketlake.session import cut_lineage
 
-from marketlake.session import checkpoint_dir
+#: Folders that this process has written and may delete again.
+_made: set[str] = set()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; the warehouse, which is shared too, where that is unset."""
-    return checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_intermediate"
+def _folders(df: DataFrame) -> set[str]:
+    return {name.rsplit("/", 1)[0] for name in df.inputFiles()}
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -20,15 +20,14 @@ def saved(df: DataFrame) -> DataFrame:
     The scan has a short lineage that survives lost executors, reads only the columns a later
     step needs, and knows its size, so Spark itself broadcasts it in a join where it is small.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    written = cut_lineage(df)
+    _made.update(_folders(written))
+    return written
 
 
 def forget(df: DataFrame) -> None:
     """Delete the files behind a table that :func:`saved` returned, once nothing reads it any more."""
-    for path in {name.rsplit("/", 1)[0] for name in df.inputFiles()}:
-        if "/corpus-" in path:
-            folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+    for path in _folders(df) & _made:
+        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+        _made.discard(path)
