@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from marketlake.llm.storage import saved
 
@@ -35,95 +35,117 @@ def _sample_hashes(data: np.ndarray) -> np.ndarray:
     return found ^ (found >> np.uint64(29))
 
 
-def runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Strings of ``length`` bytes grouped by the sample they agree on: sample position, first and last start.
+def _least_positions(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest value of each window of ``width`` stands, the leftmost of equals."""
+    least, at, size = values, np.arange(len(values), dtype=np.int32), 1
+    while size < width:  # a window is two overlapping ones, at most half as long each
+        step = min(size, width - size)
+        later = least[step:] < least[:-step]
+        least = np.where(later, least[step:], least[:-step])
+        at = np.where(later, at[step:], at[:-step])
+        size += step
+    return at
+
+
+def runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Strings of ``length`` bytes grouped by the sample they agree on: its hash and position, first and last start.
 
     Each string picks the sample with the smallest hash inside it, the leftmost of equals.  The choice
     depends on its bytes alone, so equal strings pick the same sample at the same place.
     """
     if len(data) < length:
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.uint64),) + (np.empty(0, np.int64),) * 3
     hashes = _sample_hashes(np.frombuffer(data, np.uint8))
-    span, size, least = length - SAMPLE + 1, 1, hashes
-    while 2 * size <= span:  # minimum over a window, from minima over windows half as long
-        least, size = np.minimum(least[: len(least) - size], least[size:]), 2 * size
-    least = np.minimum(least[: len(hashes) - span + 1], least[span - size :])
-    begins = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    picked, first, last = [], [], []
-    ends = np.append(begins[1:], len(least)) - 1
-    for b, e in zip(begins.tolist(), ends.tolist()):
-        value = least[b]
-        while b <= e:  # equal samples side by side: each string takes the leftmost it holds
-            at = b + int(np.argmax(hashes[b : b + span] == value))
-            stop = min(e, at)
-            picked.append(at)
-            first.append(b)
-            last.append(stop)
-            b = stop + 1
-    return np.array(picked), np.array(first), np.array(last)
+    picked = _least_positions(hashes, length - SAMPLE + 1)
+    first = np.flatnonzero(np.concatenate([[True], picked[1:] != picked[:-1]]))
+    at = picked[first].astype(np.int64)
+    return hashes[at], at, first, np.append(first[1:], len(picked)) - 1
 
 
 _RUNS = pa.list_(pa.struct([(n, pa.int64()) for n in ("sample", "context", "first", "last")] + [("again", pa.bool_())]))
 _RUNS_DDL = "array<struct<sample: bigint, context: bigint, first: bigint, last: bigint, again: boolean>>"
+_STRINGS = pa.list_(pa.struct([("one", pa.int64()), ("two", pa.int32()), ("at", pa.int32())]))
+_STRINGS_DDL = "array<struct<one: bigint, two: int, at: int>>"
+_CUT = pa.struct([("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
+_CUT_DDL = "struct<removed: array<struct<start: bigint, end: bigint>>, kept: binary>"
 
 
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
-
-
-def _document_runs(data: bytes, length: int) -> list[dict]:
+def _document_runs(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     """The runs of a text with hashes of their sample and of all their bytes; ``again`` if the text had the same before.
 
-    A run that came before needs no partner, so its sample is replaced by a hash of its place: however
+    A run that came before needs no partner, so its sample is replaced by a mix with its place: however
     often a text repeats a line, the copies do not meet in one group.
     """
-    seen, out = set(), []
-    for at, first, last in zip(*(column.tolist() for column in runs(data, length))):
-        sample = xxh3_64_intdigest(data[at : at + SAMPLE])
-        context = xxh3_64_intdigest(data[first : last + length], at - first)
-        again = (sample, context) in seen
-        seen.add((sample, context))
-        key = xxh3_64_intdigest(first.to_bytes(8, "little"), sample) if again else sample
-        out.append({"sample": _signed(key), "context": _signed(context), "first": first, "last": last, "again": again})
-    return out
-
-
-def _string_hashes(data: bytes, spans: list[dict], length: int) -> list[dict]:
-    """96 bits of hashes and the start of every string that the spans of starts cover."""
-    starts = (at for span in spans if span["open"] for at in range(span["first"], span["last"] + 1))
-    return [
-        {"one": _signed(xxh3_64_intdigest(data[at : at + length])), "two": _signed(xxh3_64_intdigest(data[at : at + length], 1)) >> 32, "at": at}
-        for at in starts
-    ]
-
-
-def _cut(data: bytes, spans: list[dict], singles: list[int], length: int) -> dict:
+    sample, at, first, last = runs(data, length)
+    spans = zip(first.tolist(), (last + length).tolist(), (at - first).tolist())
+    context = np.fromiter((xxh3_64_intdigest(data[b:e], place) for b, e, place in spans), np.uint64, len(at))
+    again = np.ones(len(at), bool)
+    again[np.unique(context, return_index=True)[1]] = False
+    sample = np.where(again, sample ^ (first.astype(np.uint64) + np.uint64(1)) * _STEP, sample)
+    return sample.view(np.int64), context.view(np.int64), first, last, again
+
+
+def _spans(found: pa.Scalar, is_open: bool) -> tuple[np.ndarray, np.ndarray]:
+    """First and last starts of the open or the closed spans in a list, which may be null."""
+    if not found.is_valid:
+        return (np.empty(0, np.int64),) * 2
+    first, last, opened = (found.values.field(name).to_numpy(zero_copy_only=False) for name in ("first", "last", "open"))
+    return first[opened == is_open], last[opened == is_open]
+
+
+def _string_hashes(data: bytes, spans: pa.Scalar, length: int) -> tuple[np.ndarray, ...]:
+    """96 bits of a hash and the start of every string that begins in an open span."""
+    starts = [at for b, e in zip(*(ends.tolist() for ends in _spans(spans, True))) for at in range(b, e + 1)]
+    digests = b"".join([xxh3_128_digest(data[at : at + length]) for at in starts])
+    parts = np.frombuffer(digests, [("one", "<i8"), ("two", "<i4"), ("rest", "<i4")])
+    return parts["one"], parts["two"], np.array(starts, np.int32)
+
+
+def _cut(data: bytes, spans: pa.Scalar, singles: pa.Scalar, length: int) -> dict:
     """What is left of a text without the strings that begin in closed ``spans`` or at ``singles``, and the removed runs."""
+    first, last = _spans(spans, False)
+    single = singles.values.to_numpy() if singles.is_valid else np.empty(0, np.int64)
     change = np.zeros(len(data) + length + 1, np.int32)
-    for span in spans:
-        if not span["open"]:
-            change[span["first"]] += 1
-            change[span["last"] + length] -= 1
-    np.add.at(change, np.array(singles, np.int64), 1)
-    np.add.at(change, np.array(singles, np.int64) + length, -1)
+    np.add.at(change, np.concatenate([first, single]), 1)
+    np.add.at(change, np.concatenate([last, single]) + length, -1)
     gone = np.cumsum(change)[: len(data)] > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
     removed = [{"start": int(b), "end": int(e)} for b, e in zip(edges[::2], edges[1::2])]
     return {"removed": removed, "kept": np.frombuffer(data, np.uint8)[~gone].tobytes()}
 
 
-def _per_text(function, ddl: str, kind: pa.DataType, *columns: Column) -> Column:
-    """Apply ``function`` to each row's values in batches."""
+def _lists(texts: list[tuple[np.ndarray, ...]], kind: pa.ListType) -> pa.Array:
+    """One list of structs for each text, from the columns of its structs."""
+    if not texts:
+        return pa.array([], kind)
+    fields = list(kind.value_type)
+    columns = [pa.array(np.concatenate(parts), field.type) for parts, field in zip(zip(*texts), fields)]
+    offsets = np.cumsum([0] + [len(text[0]) for text in texts]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(columns, fields=fields), type=kind)
+
 
-    def applied(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+def _text_runs(data: Column, length: int) -> Column:
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([function(*(value.as_py() for value in row)) for row in zip(*batch)], kind)
+            yield _lists([_document_runs(text.as_py(), length) for text in batch], _RUNS)
+
+    return arrow_udf(found, _RUNS_DDL)(data)
 
-    def applied_to_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+
+def _text_strings(data: Column, spans: Column, length: int) -> Column:
+    def found(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([function(value.as_py()) for value in batch], kind)
+            yield _lists([_string_hashes(text.as_py(), spans, length) for text, spans in zip(*batch)], _STRINGS)
 
-    return arrow_udf(applied if len(columns) > 1 else applied_to_one, ddl)(*columns)
+    return arrow_udf(found, _STRINGS_DDL)(data, spans)
+
+
+def _text_cut(data: Column, spans: Column, singles: Column, length: int) -> Column:
+    def found(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([_cut(text.as_py(), spans, singles, length) for text, spans, singles in zip(*batch)], _CUT)
+
+    return arrow_udf(found, _CUT_DDL)(data, spans, singles)
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -139,7 +161,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     strings compared one by one.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"))
-    found = texts.select("doc_id", F.explode(_per_text(lambda d: _document_runs(d, length), _RUNS_DDL, _RUNS, F.col("data"))).alias("run"))
+    found = texts.select("doc_id", F.explode(_text_runs(F.col("data"), length)).alias("run"))
     group = Window.partitionBy("sample")
     copy = F.lag("context").over(group.orderBy("context", "doc_id", "first")).eqNullSafe(F.col("context"))
     spans = (
@@ -150,21 +172,15 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .agg(F.collect_list(F.struct("first", "last", (~F.col("copy")).alias("open"))).alias("spans"))
     )
     spans = saved(spans)
-    hashes = pa.list_(pa.struct([("one", pa.int64()), ("two", pa.int32()), ("at", pa.int32())]))
     strings = (
         texts.join(spans.where(F.exists("spans", lambda s: s["open"])), "doc_id")
-        .select("doc_id", F.explode(_per_text(lambda d, s: _string_hashes(d, s, length), "array<struct<one: bigint, two: int, at: int>>", hashes, F.col("data"), F.col("spans"))).alias("string"))
+        .select("doc_id", F.explode(_text_strings(F.col("data"), F.col("spans"), length)).alias("string"))
         .select("doc_id", "string.*")
     )
     nth = F.row_number().over(Window.partitionBy("one", "two").orderBy("doc_id", "at"))
     singles = saved(strings.select("doc_id", "at", nth.alias("nth")).where("nth > 1").groupBy("doc_id").agg(F.collect_list("at").alias("singles")))
-    cut = pa.struct([("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
     marked = texts.join(spans, "doc_id", "left").join(singles, "doc_id", "left")
-    result = _per_text(
-        lambda d, spans, singles: _cut(d, spans or [], singles or [], length),
-        "struct<removed: array<struct<start: bigint, end: bigint>>, kept: binary>", cut,
-        F.col("data"), F.col("spans"), F.col("singles"),
-    )
+    result = _text_cut(F.col("data"), F.col("spans"), F.col("singles"), length)
     return marked.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), result.alias("r")).select("doc_id", "n_bytes", "r.*")
 
 
