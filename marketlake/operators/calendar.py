@@ -11,7 +11,7 @@ bounded by the calendar, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,19 @@ def holiday_dates(holidays: DataFrame, calendar: str) -> DataFrame:
     )
 
 
+def weekdays_through(day: Column) -> Column:
+    """How many Mondays to Fridays lie between a fixed early Monday and ``day``, both included."""
+    past = F.date_diff(day, F.lit("1900-01-01").cast("date"))
+    return F.floor(past / 7) * 5 + F.least(F.pmod(past, F.lit(7)) + 1, F.lit(5))
+
+
+def with_open_day(df: DataFrame, holidays: DataFrame, calendar: str, day: str = "trade_date", out: str = "is_open") -> DataFrame:
+    """Whether each row's ``day`` is a business day of ``calendar``."""
+    closed = holiday_dates(holidays, calendar).select(F.col("d").alias(day), F.lit(True).alias("_closed"))
+    marked = df.join(F.broadcast(closed), day, "left")
+    return marked.withColumn(out, ~F.dayofweek(day).isin(1, 7) & F.col("_closed").isNull()).drop("_closed")
+
+
 def business_day_dimension(anchors: DataFrame, anchor: str, holidays: DataFrame, calendar: str, n: int) -> DataFrame:
     """Days from the earliest anchor to far enough past the latest one, with business-day ordinals.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import safe_div
+from marketlake.functions.columns import safe_div, usable
 from marketlake.operators import bars as B
 from marketlake.operators import calendar as C
 from marketlake.operators import panels as P
@@ -17,6 +17,7 @@ from marketlake.plans.prices import (
     load_series,
     sql_usable,
 )
+from marketlake.session import cut_lineage
 from marketlake.sources.tables import FX_RATES, HOLIDAYS, UNIVERSE_MEMBERS, read_table
 
 BENCHMARK = "^UMKT"
@@ -214,6 +215,75 @@ b AS (SELECT ticker, d, row_number() OVER (PARTITION BY ticker ORDER BY d) AS k
 SELECT ticker, CAST(k AS INT) AS k, d AS business_date FROM b WHERE k <= 21"""
 
 
+def bar_quality_report(spark: SparkSession, base: str, calendar: str = "br_exchange") -> DataFrame:
+    """Per ticker, missing trading days, bars on closed days, unusable or implausible closes, and corrections."""
+    holidays = read_table(spark, base, HOLIDAYS)
+    bars = C.with_open_day(load_current(spark, base, with_counts=True, columns=["high", "low", "close"]), holidays, calendar)
+    below = usable("low") & (F.col("close") < F.col("low"))
+    above = usable("high") & (F.col("close") > F.col("high"))
+    report = bars.groupBy("ticker").agg(
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
+        F.count(F.lit(1)).alias("bars"),
+        F.count_if("is_open").alias("open_day_bars"),
+        F.count_if(~F.col("is_open")).alias("closed_day_bars"),
+        F.count_if(~usable("close")).alias("no_close"),
+        F.count_if(usable("close") & (F.col("close") <= 0)).alias("non_positive"),
+        F.count_if(usable("close") & (below | above)).alias("out_of_range"),
+        F.count_if("corrected").alias("corrected"),
+    )
+    weekdays = C.weekdays_through(F.col("last_date")) - C.weekdays_through(F.date_sub("first_date", 1))
+    on_weekdays = C.holiday_dates(holidays, calendar).where(~F.dayofweek("d").isin(1, 7))
+    closed = F.coalesce(on_weekdays.select(F.collect_set("d")).scalar(), F.array().cast("array<date>"))
+    between = F.size(F.array_intersect(F.sequence("first_date", "last_date"), closed))
+    return report.select(
+        "ticker", "first_date", "last_date", "bars", (weekdays - between - F.col("open_day_bars")).cast("long").alias("missing_days"),
+        "closed_day_bars", "no_close", "non_positive", "out_of_range", "corrected",
+    )
+
+
+BAR_QUALITY_REPORT_SQL = f"""WITH {CURRENT_BARS_CTE},
+h AS (SELECT DISTINCT holiday_date FROM holidays WHERE calendar = 'br_exchange' AND holiday_date IS NOT NULL),
+k AS (SELECT ticker, trade_date, count(DISTINCT received_at) > 1 AS corrected FROM price_bars GROUP BY ALL),
+b AS (SELECT cur.*, k.corrected, isodow(trade_date) <= 5 AND trade_date NOT IN (SELECT holiday_date FROM h) AS is_open,
+        {sql_usable('close')} AS has_close, {sql_usable('low')} AS has_low, {sql_usable('high')} AS has_high
+      FROM cur JOIN k USING (ticker, trade_date)),
+r AS (SELECT ticker, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS bars,
+        count(*) FILTER (WHERE is_open) AS open_bars, count(*) FILTER (WHERE NOT is_open) AS closed_day_bars,
+        count(*) FILTER (WHERE NOT has_close) AS no_close, count(*) FILTER (WHERE has_close AND close <= 0) AS non_positive,
+        count(*) FILTER (WHERE has_close AND ((has_low AND close < low) OR (has_high AND close > high))) AS out_of_range,
+        count(*) FILTER (WHERE corrected) AS corrected
+      FROM b GROUP BY ticker),
+days AS (SELECT ticker, unnest(generate_series(first_date, last_date, INTERVAL 1 DAY))::DATE AS d FROM r),
+o AS (SELECT ticker, count(*) AS n FROM days WHERE isodow(d) <= 5 AND d NOT IN (SELECT holiday_date FROM h) GROUP BY ticker)
+SELECT r.ticker, first_date, last_date, bars, coalesce(o.n, 0) - open_bars AS missing_days, closed_day_bars, no_close,
+  non_positive, out_of_range, corrected
+FROM r LEFT JOIN o ON r.ticker = o.ticker"""
+
+
+def emerging_monthly_returns(spark: SparkSession, base: str, universe: str = "emerging", coverage: float = 0.8) -> DataFrame:
+    """Monthly returns of a universe's members on common months, without members that lack too many months."""
+    monthly = cut_lineage(_monthly_members(spark, base, universe).select(F.lit(universe).alias("universe"), "ticker", "month", "close"))
+    return P.common_monthly_returns(monthly, coverage).select("ticker", "month", "ret")
+
+
+EMERGING_MONTHLY_RETURNS_SQL = f"""WITH {MONTHLY_CTES},
+{MEMBERS_CTE.format(u='emerging')},
+mm AS (SELECT mc.ticker, month, close FROM mc JOIN mem ON mc.ticker = mem.ticker),
+kept AS (SELECT ticker, min(month) AS began FROM mm GROUP BY ticker
+  HAVING count(*) >= (SELECT floor(0.8 * count(DISTINCT month)) FROM mm)),
+pm AS (SELECT month, count(kept.ticker) AS closes, count(kept.ticker) FILTER (WHERE close = 0) AS zeros
+  FROM mm LEFT JOIN kept ON mm.ticker = kept.ticker GROUP BY month),
+s1 AS (SELECT * FROM pm WHERE NOT (month = (SELECT max(month) FROM pm) AND zeros = (SELECT count(*) FROM kept))),
+s2 AS (SELECT * FROM s1 WHERE NOT (month = (SELECT max(month) FROM s1) AND closes < (SELECT count(*) FROM kept))),
+f AS (SELECT kept.ticker, pm.month, last_value(mm.close IGNORE NULLS) OVER (PARTITION BY kept.ticker ORDER BY pm.month
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v
+      FROM kept CROSS JOIN pm LEFT JOIN mm ON mm.ticker = kept.ticker AND mm.month = pm.month),
+p AS (SELECT *, lag(v) OVER w AS pv, lag(month) OVER w AS prior FROM f WINDOW w AS (PARTITION BY ticker ORDER BY month))
+SELECT ticker, month, CASE WHEN pv <> 0 THEN v / pv - 1 END AS ret FROM p
+WHERE month IN (SELECT month FROM s2) AND prior >= (SELECT max(began) FROM kept)"""
+
+
 def _vol_rows(spark: SparkSession, base: str) -> DataFrame:
     from marketlake.operators.series import with_rolling_volatility
 

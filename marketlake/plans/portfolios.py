@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import safe_div
 from marketlake.operators import audit as A
 from marketlake.operators import portfolios as PF
-from marketlake.plans.prices import CURRENT_BARS_CTE, load_current
+from marketlake.plans.prices import CURRENT_BARS_CTE, SERIES_CTES, load_current, load_series
 from marketlake.sources.tables import (
     INDEX_CATALOG,
     LANDED_FILES,
@@ -102,6 +103,25 @@ def index_member_weights(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("index_code", "trade_date", "code", "weight_pct", scaled.alias("day_weight_pct"))
 
 
+def index_constituent_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Each index's daily return and level from the weights and returns of its constituents."""
+    members = index_portfolio_load(spark, base).select(
+        "index_code", F.concat("code", F.lit(".SA")).alias("ticker"), F.col("weight_pct").cast("double").alias("weight")
+    )
+    rows = load_series(spark, base).join(members, "ticker").where(F.col("weight").isNotNull() & F.col("ret").isNotNull())
+    daily = rows.groupBy("index_code", "trade_date").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("weight").alias("covered_pct"), F.sum(F.col("weight") * F.col("ret")).alias("_sum")
+    )
+    daily = daily.withColumn("ret", safe_div(F.col("_sum"), F.col("covered_pct"))).drop("_sum")
+    so_far = Window.partitionBy("index_code").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("level", 100 * F.product(1 + F.coalesce("ret", F.lit(0.0))).over(so_far))
+
+
+def load_run_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every load run: when it ran, how long, how many rows it wrote and what failed."""
+    return A.run_report(read_table(spark, base, LOAD_AUDIT))
+
+
 def load_restart_plan(spark: SparkSession, base: str) -> DataFrame:
     """Index downloads still to run after a stop, each with the reason."""
     expected = _catalog(spark, base).select(
@@ -227,3 +247,21 @@ INDEX_MEMBER_WEIGHTS_SQL = f"""WITH pl AS ({INDEX_PORTFOLIO_LOAD_SQL}), {CURRENT
 SELECT index_code, trade_date, code, weight_pct,
   100 * weight_pct::DOUBLE / nullif(sum(weight_pct::DOUBLE) OVER (PARTITION BY index_code, trade_date), 0) AS day_weight_pct
 FROM pl JOIN cur ON cur.ticker = pl.code || '.SA' WHERE weight_pct IS NOT NULL"""
+
+INDEX_CONSTITUENT_RETURNS_SQL = f"""WITH pl AS ({INDEX_PORTFOLIO_LOAD_SQL}), {SERIES_CTES},
+d AS (SELECT index_code, trade_date, count(*) AS members, sum(weight_pct::DOUBLE) AS covered_pct,
+    sum(weight_pct::DOUBLE * ret) / nullif(sum(weight_pct::DOUBLE), 0) AS ret
+  FROM pl JOIN ser ON ser.ticker = pl.code || '.SA' WHERE weight_pct IS NOT NULL AND ret IS NOT NULL GROUP BY ALL)
+SELECT *, 100 * product(1 + coalesce(ret, 0)) OVER (PARTITION BY index_code ORDER BY trade_date
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level FROM d"""
+
+LOAD_RUN_REPORT_SQL = r"""WITH a AS (SELECT DISTINCT * REPLACE (list_sort(map_entries(extra)) AS extra) FROM load_audit),
+s AS (SELECT *, coalesce(status = 'successful', false) AS good,
+    coalesce(status IN ('failed', 'no_file_detected', 'driver_error'), false) AS bad,
+    list_extract(list_filter(extra, lambda e: e.key = 'rows'), 1).value AS written FROM a)
+SELECT pipeline, run_id, min(ts) AS started, max(ts) AS ended, date_diff('microsecond', min(ts), max(ts)) / 1e6 AS seconds,
+  count(*) AS records, count(*) FILTER (WHERE good) AS successful, count(*) FILTER (WHERE bad) AS failed,
+  count(*) FILTER (WHERE NOT good AND NOT bad) AS other,
+  coalesce(sum(CASE WHEN good AND regexp_full_match(written, '[0-9]{1,18}') THEN TRY_CAST(written AS BIGINT) END), 0)::BIGINT AS rows_written,
+  coalesce(list_sort(list(DISTINCT failure_point) FILTER (WHERE bad AND failure_point IS NOT NULL)), []) AS failure_points
+FROM s GROUP BY pipeline, run_id"""

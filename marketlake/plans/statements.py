@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import audit as A
 from marketlake.operators import statements as ST
 from marketlake.sources import archives as AR
-from marketlake.sources.tables import COMPANY_REGISTRY, LANDED_FILES, LOAD_AUDIT, STATEMENT_LINES, read_table
+from marketlake.sources.tables import COMPANY_REGISTRY, LANDED_FILES, LOAD_AUDIT, PROCESSED_FILES, STATEMENT_LINES, read_table
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -47,7 +47,48 @@ def _registry(spark: SparkSession, base: str) -> DataFrame:
 
 def statement_split_by_ticker(spark: SparkSession, base: str) -> DataFrame:
     """Consolidated lines split by registry ticker: tax id, then name, then regulator code per statement."""
-    return ST.split_by_ticker(consolidated_lines(spark, base), _registry(spark, base))
+    return ST.split_by_ticker(consolidated_lines(spark, base), _registry(spark, base)).select(
+        "ticker", "statement", "matched_by", "source_file", "line_no", "year", "cnpj_cia", "amount"
+    )
+
+
+def statement_amount_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticker, statement, account and reference date, the current period's amount in the latest filing version."""
+    keep = ("ordem_exerc", "dt_refer", "cd_conta", "versao", "dt_ini_exerc", "escala_moeda", "amount")
+    taken = ST.split_by_ticker(consolidated_lines(spark, base), _registry(spark, base), keep)
+    current = (F.col("ordem_exerc") == "ÚLTIMO") & F.col("dt_refer").isNotNull() & F.col("cd_conta").isNotNull()
+    return ST.latest_filing_amounts(taken.where(current))
+
+
+def statement_delivery_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Reported figures that a new delivery of a statement file added, removed or changed."""
+    return ST.delivery_changes(ST.consolidate(_lines(spark, base)))
+
+
+STATEMENT_KINDS = tuple(f"{kind}_{scope}" for kind in ("BPA", "BPP", "DFC_MD", "DFC_MI", "DMPL", "DRA", "DRE", "DVA") for scope in ("con", "ind"))
+
+
+def statement_restart_plan(spark: SparkSession, base: str, first_year: int = 2011, last_year: int = 2025) -> DataFrame:
+    """Statement archives and per-ticker outputs still to run after a stop, each with the reason."""
+    item = "stage string, step string, key string, newest boolean, path string"
+    archives = spark.createDataFrame(
+        [
+            (stage, step, f"itr_cia_aberta_{year}.zip", year > last_year - 2, f"itr_cia_aberta_{year}.zip")
+            for stage, step in (("extract", "download_zip"), ("extract_zip", "extract_zip"))
+            for year in range(first_year, last_year + 1)
+        ],
+        item,
+    )
+    roots = _registry(spark, base).select(F.substring("ticker", 1, 4).alias("root")).where("root IS NOT NULL").distinct()
+    step = F.concat(F.lit("transform_2/"), "root")
+    outputs = roots.withColumn("kind", F.explode(F.array(*map(F.lit, STATEMENT_KINDS)))).select(
+        F.lit("processed").alias("stage"), step.alias("step"), F.concat("root", F.lit("_itr_cia_aberta_"), "kind").alias("key"), F.lit(False).alias("newest")
+    )
+    outputs = outputs.withColumn("path", F.concat(F.lit("processed/cvm/"), "step", F.lit("/"), "key", F.lit(".csv")))
+    landed = read_table(spark, base, LANDED_FILES).select(F.regexp_extract("path", r"/([^/]*)\z", 1).alias("path"))
+    files = landed.union(read_table(spark, base, PROCESSED_FILES).select("path")).distinct()
+    audit = read_table(spark, base, LOAD_AUDIT).where(F.col("pipeline") == "quarterly_statements")
+    return A.items_to_run(archives.union(outputs), A.current_state(audit), files)
 
 
 def ticker_filing_match(spark: SparkSession, base: str) -> DataFrame:
@@ -160,3 +201,41 @@ UNMATCHED_REGISTRY_TICKERS_SQL = f"""WITH {MATCH_CTES}
 SELECT ticker, list_sort(list(statement)) AS statements, count(*) AS n_unmatched,
   (SELECT count(*) FROM kinds) AS n_statements
 FROM tier WHERE matched_by IS NULL GROUP BY ticker"""
+
+STATEMENT_AMOUNT_PIVOT_SQL = f"""WITH {MATCH_CTES},
+v AS (SELECT t.ticker, c.*, coalesce(c.versao, 0) AS v FROM taken t JOIN c ON t.source_file = c.source_file AND t.line_no = c.line_no
+  WHERE c.ordem_exerc = 'ÚLTIMO' AND c.dt_refer IS NOT NULL AND c.cd_conta IS NOT NULL),
+m AS (SELECT *, max(v) OVER (PARTITION BY ticker, statement, dt_refer) AS filed FROM v),
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker, statement, cd_conta, dt_refer
+  ORDER BY dt_ini_exerc NULLS LAST, source_file, line_no) AS rn FROM m WHERE v = filed)
+SELECT ticker, statement, cd_conta, dt_refer, versao, escala_moeda, amount FROM r WHERE rn = 1"""
+
+_FACT = ", ".join(ST.FACT)
+STATEMENT_DELIVERY_CHANGES_SQL = f"""WITH {CONSOLIDATED_CTES.replace("FROM l)", "FROM statement_lines)")},
+d AS (SELECT *, lag(delivered_at) OVER (PARTITION BY source_file ORDER BY delivered_at) AS previous_at
+  FROM (SELECT DISTINCT source_file, delivered_at FROM c) t),
+a AS (SELECT source_file, delivered_at, {_FACT}, list_sort(list(amount), 'ASC', 'NULLS FIRST') AS amounts FROM c GROUP BY ALL),
+n AS (SELECT d.previous_at, a.* FROM a JOIN d ON a.source_file = d.source_file AND a.delivered_at = d.delivered_at WHERE d.previous_at IS NOT NULL),
+o AS (SELECT d.previous_at, a.* REPLACE (d.delivered_at AS delivered_at) FROM a JOIN d ON a.source_file = d.source_file AND a.delivered_at = d.previous_at),
+u AS (SELECT *, true AS is_new FROM n UNION ALL SELECT *, false FROM o),
+g AS (SELECT source_file, delivered_at, previous_at, {_FACT}, any_value(amounts) FILTER (WHERE NOT is_new) AS old, any_value(amounts) FILTER (WHERE is_new) AS new
+  FROM u GROUP BY ALL)
+SELECT source_file, delivered_at, previous_at, {_FACT},
+  CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  coalesce(old, []) AS old_amounts, coalesce(new, []) AS new_amounts
+FROM g WHERE old IS DISTINCT FROM new"""
+
+STATEMENT_RESTART_PLAN_SQL = f"""WITH st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stage, step, key
+    ORDER BY ts DESC, coalesce(status = 'failed', false) DESC, run_id DESC, status DESC NULLS LAST, failure_point DESC NULLS LAST) AS rn
+  FROM load_audit WHERE pipeline = 'quarterly_statements') t WHERE rn = 1),
+z AS (SELECT s.stage, s.step, 'itr_cia_aberta_' || y.year || '.zip' AS key, y.year >= 2024 AS newest
+  FROM (VALUES ('extract', 'download_zip'), ('extract_zip', 'extract_zip')) s(stage, step), range(2011, 2026) y(year)),
+p AS (SELECT DISTINCT 'transform_2/' || left(ticker, 4) AS step, left(ticker, 4) || '_itr_cia_aberta_' || k.kind AS key
+  FROM company_registry, (SELECT unnest({list(STATEMENT_KINDS)}) AS kind) k WHERE ticker IS NOT NULL),
+i AS (SELECT *, EXISTS (SELECT 1 FROM landed_files l WHERE ends_with(l.path, '/' || z.key)) AS there FROM z UNION ALL
+  SELECT 'processed', step, key, false, EXISTS (SELECT 1 FROM processed_files f WHERE f.path = 'processed/cvm/' || p.step || '/' || p.key || '.csv') FROM p),
+r AS (SELECT i.stage, i.step, i.key, CASE WHEN newest THEN 'newest' WHEN st.rn IS NULL THEN 'no_record'
+    WHEN st.status IS DISTINCT FROM 'successful' OR st.failure_point IS NOT NULL THEN 'not_successful' WHEN NOT there THEN 'file_missing' END AS reason,
+    st.status AS last_status, st.ts AS last_ts
+  FROM i LEFT JOIN st ON st.stage = i.stage AND st.step = i.step AND st.key = i.key)
+SELECT * FROM r WHERE reason IS NOT NULL"""

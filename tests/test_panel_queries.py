@@ -23,6 +23,8 @@ CASES = [
     ("return_vol_fit_line", P.return_vol_fit_line, P.RETURN_VOL_FIT_LINE_SQL, ["ticker", "i"]),
     ("return_correlations", P.return_correlations, P.RETURN_CORRELATIONS_SQL, ["ticker_a", "ticker_b"]),
     ("index_member_weights", index_member_weights, INDEX_MEMBER_WEIGHTS_SQL, ["index_code", "trade_date", "code"]),
+    ("bar_quality_report", P.bar_quality_report, P.BAR_QUALITY_REPORT_SQL, ["ticker"]),
+    ("emerging_monthly_returns", P.emerging_monthly_returns, P.EMERGING_MONTHLY_RETURNS_SQL, ["ticker", "month"]),
     ("confidence_ellipse", P.confidence_ellipse, P.CONFIDENCE_ELLIPSE_SQL, ["ticker", "j"]),
 ]
 

@@ -17,6 +17,8 @@ CASES = [
     ("index_member_bars", P.index_member_bars, P.INDEX_MEMBER_BARS_SQL, ["index_code", "code", "trade_date"]),
     ("load_restart_plan", P.load_restart_plan, P.LOAD_RESTART_PLAN_SQL, ["index_code"]),
     ("audit_current_state", P.audit_current_state, P.AUDIT_CURRENT_STATE_SQL, ["pipeline", "stage", "step", "key"]),
+    ("index_constituent_returns", P.index_constituent_returns, P.INDEX_CONSTITUENT_RETURNS_SQL, ["index_code", "trade_date"]),
+    ("load_run_report", P.load_run_report, P.LOAD_RUN_REPORT_SQL, ["pipeline", "run_id"]),
 ]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from marketlake.operators.statements import FACT
 from marketlake.plans import statements as S
 from tests.frames import assert_same_rows
 
@@ -14,6 +15,9 @@ CASES = [
     ("statement_split_by_ticker", S.statement_split_by_ticker, S.STATEMENT_SPLIT_BY_TICKER_SQL, ["ticker", "source_file", "line_no"]),
     ("ticker_filing_match", S.ticker_filing_match, S.TICKER_FILING_MATCH_SQL, ["ticker", "statement"]),
     ("unmatched_registry_tickers", S.unmatched_registry_tickers, S.UNMATCHED_REGISTRY_TICKERS_SQL, ["ticker"]),
+    ("statement_amount_pivot", S.statement_amount_pivot, S.STATEMENT_AMOUNT_PIVOT_SQL, ["ticker", "statement", "cd_conta", "dt_refer"]),
+    ("statement_delivery_changes", S.statement_delivery_changes, S.STATEMENT_DELIVERY_CHANGES_SQL, ["source_file", "delivered_at", *FACT]),
+    ("statement_restart_plan", S.statement_restart_plan, S.STATEMENT_RESTART_PLAN_SQL, ["stage", "step", "key"]),
 ]
 
 
