@@ -1,10 +1,8 @@
 """Streaming jobs run to completion over the landing folder, returning the tables they maintain.
 
-Each run writes its tables and stream checkpoints under a fresh folder of the
-session's shared checkpoint location (``spark.checkpoint.dir``, else the
-streaming checkpoint location, else the warehouse folder), so the job itself
-never picks a machine-local folder.  Rerunning a stream against the same
-folders resumes from its checkpoint.
+Tables and stream checkpoints go to ``run_dir``; a later run with the same folder reads only the files that
+are new since.  Without ``run_dir``, a run starts afresh in a new folder of the place that all machines share
+(``spark.checkpoint.dir``, or the warehouse where that is unset).
 """
 
 from __future__ import annotations
@@ -15,48 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans.prices import CURRENT_BARS_CTE
 from marketlake.plans.statements import CONSOLIDATED_CTES
-from marketlake.session import checkpoint_dir, ensure_checkpoint_dir
+from marketlake.session import shared_folder
 from marketlake.streaming import upserts as U
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    root = (
-        checkpoint_dir(spark)
-        or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    ).rstrip("/")
-    ensure_checkpoint_dir(spark, f"{root}/marketlake/checkpoints")
-    return f"{root}/marketlake/{job}/{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
-def bar_stream_latest(spark: SparkSession, base: str) -> DataFrame:
+def bar_stream_latest(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Current bars maintained from the price deliveries read as a stream."""
-    run = run_folder(spark, "bar_stream_latest")
-    table = f"{run}/current_bars"
-    U.run_bar_stream(spark, base, table, f"{run}/_stream").awaitTermination()
-    return U.read_current_bars(spark, table)
+    run = run_dir or run_folder(spark, "bar_stream_latest")
+    U.run_bar_stream(spark, base, f"{run}/bars", f"{run}/progress").awaitTermination()
+    return U.read_current_bars(spark, f"{run}/bars")
 
 
-def latest_metrics_stream(spark: SparkSession, base: str) -> DataFrame:
+def latest_metrics_stream(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Each series' latest close, return and 21-row volatility, maintained while bars stream in."""
-    run = run_folder(spark, "latest_metrics_stream")
-    metrics = f"{run}/metrics"
-    U.run_metrics_stream(spark, base, f"{run}/current_bars", metrics, f"{run}/_stream").awaitTermination()
-    return spark.read.parquet(metrics).select(*U.METRIC_COLUMNS)
+    run = run_dir or run_folder(spark, "latest_metrics_stream")
+    U.run_metrics_stream(spark, base, f"{run}/bars", f"{run}/metrics", f"{run}/progress").awaitTermination()
+    return U.read_metrics(spark, f"{run}/metrics")
 
 
-STATEMENT_COLUMNS = [
-    "statement", "year", "source_file", "line_no", "delivered_at", "cnpj_cia", "denom_cia", "cd_cvm", "dt_refer",
-    "versao", "ordem_exerc", "dt_ini_exerc", "dt_fim_exerc", "cd_conta", "ds_conta", "escala_moeda", "amount",
-]
-
-
-def statement_stream_refresh(spark: SparkSession, base: str) -> DataFrame:
+def statement_stream_refresh(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """The consolidated statement table maintained while statement deliveries stream in."""
-    run = run_folder(spark, "statement_stream_refresh")
-    table = f"{run}/statements"
-    U.run_statement_stream(spark, base, table, f"{run}/_stream").awaitTermination()
-    return spark.read.parquet(table).select(*STATEMENT_COLUMNS)
+    run = run_dir or run_folder(spark, "statement_stream_refresh")
+    U.run_statement_stream(spark, base, f"{run}/statements", f"{run}/progress").awaitTermination()
+    return U.read_statements(spark, f"{run}/statements")
 
 
 # The streams converge to the batch results: the current bars, and the consolidated statements.

@@ -15,21 +15,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Return the session's checkpoint folder, setting ``fallback`` only when none is set.
-
-    On a cluster the folder comes from the cluster configuration; tests and local
-    runs pass a scratch folder of their own as ``fallback``.
-    """
-    current = checkpoint_dir(spark)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
-
-
 def shared_folder(spark: SparkSession) -> str:
     """``spark.checkpoint.dir``, or the warehouse where that is unset: folders that all machines share."""
     return checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_intermediate"

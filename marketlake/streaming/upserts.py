@@ -1,68 +1,43 @@
 """Streaming upserts into Parquet tables with ``foreachBatch``.
 
-Each micro-batch is merged into a partitioned Parquet table: only the
-partitions the batch touches are read, merged with the batch and rewritten
-with dynamic partition overwrite.  The merged rows are checkpointed to the
-session's checkpoint folder before the overwrite, so the write never reads the
-files it replaces.  Merges are idempotent (latest version wins, identical
-copies collapse), so a micro-batch replayed after a failure or a restart
-leaves the same table; the stream's own checkpoint records which input files
-were consumed, so a restart neither loses nor repeats input.
+Each micro-batch is written to a partition of its own, named by the batch's number; what counts is worked
+out when the table is read.  Nothing written earlier is ever changed or deleted, so a stop at any moment
+loses no rows, and a batch that runs again after a restart replaces just its own partition.  The stream's
+checkpoint records which input files were consumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.operators.bars import current_bars, price_series, with_simple_return
 from marketlake.operators.series import with_rolling_volatility
-from marketlake.operators.statements import consolidate
-
+from marketlake.operators.statements import CONSOLIDATED_COLUMNS, consolidate, latest_deliveries
 
-def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
+def write_batch(rows: DataFrame, table_path: str, batch_id: int) -> None:
+    """Write ``rows`` as the table's partition for one micro-batch, in place of an earlier attempt at it."""
+    rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace only the partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
 
+def stream_source(spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One table in ``source_dir`` read as a stream, be it a file, several, or a folder of part files; they give the schema."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(source_dir, file_glob)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(folder):
+        source_dir, file_glob = folder.toString(), "*.parquet"
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
-def merge_touched_partitions(
-    batch: DataFrame,
-    table_path: str,
-    partition_cols: list[str],
-    merge: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Merge ``batch`` with the rows of the partitions it touches and rewrite those partitions.
 
-    ``merge`` turns (existing rows of touched partitions + batch rows) into the
-    new content of those partitions.  Returns the merged rows.
-    """
-    spark = batch.sparkSession
-    existing = read_existing(spark, table_path)
-    if existing is not None:
-        touched = batch.select(*partition_cols).distinct()
-        old = existing.join(F.broadcast(touched), partition_cols, "left_semi")
-        combined = old.unionByName(batch.select(*existing.columns))
-    else:
-        combined = batch
-    merged = merge(combined).checkpoint(eager=True)
-    overwrite_partitions(merged, table_path, partition_cols)
-    return merged
+def _start(source: DataFrame, write, checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 # ---------------------------------------------------------------------------
@@ -71,27 +46,14 @@ def merge_touched_partitions(
 BAR_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "adj_close", "volume", "received_at"]
 
 
-def _latest_bars(df: DataFrame) -> DataFrame:
-    rows = current_bars(df.select(*BAR_COLUMNS), with_counts=False)
-    return rows.withColumn("trade_year", F.year("trade_date"))
+def upsert_bars(batch: DataFrame, table_path: str, batch_id: int) -> None:
+    """Add a batch of deliveries to the bars table, one row per ticker and date."""
+    write_batch(current_bars(batch.select(*BAR_COLUMNS), with_counts=False), table_path, batch_id)
 
 
-def upsert_bars(batch: DataFrame, table_path: str) -> DataFrame:
-    """Fold one batch of deliveries into the current-bars table, partitioned by trade year."""
-    prepared = batch.select(*BAR_COLUMNS).withColumn("trade_year", F.year("trade_date"))
-    return merge_touched_partitions(prepared, table_path, ["trade_year"], _latest_bars)
-
-
-def stream_source(spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One table in ``source_dir`` read as a stream, be it a file, several, or a folder of part files; they give the schema."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(source_dir, file_glob)
-    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(folder):
-        source_dir, file_glob = folder.toString(), "*.parquet"
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+def read_current_bars(spark: SparkSession, table_path: str) -> DataFrame:
+    """The bar received last for each ticker and date, whichever batch brought it."""
+    return current_bars(spark.read.parquet(table_path).select(*BAR_COLUMNS), with_counts=False)
 
 
 def run_bar_stream(
@@ -102,18 +64,10 @@ def run_bar_stream(
     file_glob: str = "price_bars.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-):
-    """Keep the current-bars table up to date from bar delivery files; returns the streaming query."""
+) -> StreamingQuery:
+    """Keep the bars table up to date from bar delivery files."""
     source = stream_source(spark, source_dir, file_glob, max_files_per_trigger)
-    writer = source.writeStream.foreachBatch(lambda df, _id: upsert_bars(df, table_path)).option(
-        "checkpointLocation", checkpoint_path
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_current_bars(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*BAR_COLUMNS)
+    return _start(source, lambda df, batch_id: upsert_bars(df, table_path, batch_id), checkpoint_path, available_now)
 
 
 # ---------------------------------------------------------------------------
@@ -136,24 +90,21 @@ def series_metrics(current: DataFrame) -> DataFrame:
     )
 
 
-def upsert_metrics(batch: DataFrame, bars_path: str, metrics_path: str, buckets: int = 64) -> None:
-    """Fold a batch into current bars, then recompute the metrics of the tickers it touched.
+def upsert_metrics(batch: DataFrame, bars_path: str, metrics_path: str, batch_id: int) -> None:
+    """Add a batch to the bars table, then write the metrics of the tickers it touched.
 
-    The metrics table is bucketed by a hash of the ticker into ``buckets``
-    partitions, so a batch rewrites only the buckets of its tickers.
+    A ticker whose last usable close was withdrawn gets a row without metrics, which hides its earlier ones.
     """
-    upsert_bars(batch, bars_path)
-    spark = batch.sparkSession
+    upsert_bars(batch, bars_path, batch_id)
     touched = batch.select("ticker").distinct()
-    bars = read_current_bars(spark, bars_path).join(F.broadcast(touched), "ticker", "left_semi")
-    fresh = series_metrics(bars).withColumn("bucket", F.pmod(F.hash("ticker"), F.lit(buckets)))
+    bars = read_current_bars(batch.sparkSession, bars_path).join(touched, "ticker", "left_semi")
+    write_batch(touched.join(series_metrics(bars), "ticker", "left").select(*METRIC_COLUMNS), metrics_path, batch_id)
 
-    def keep_fresh(combined: DataFrame) -> DataFrame:
-        # rows of touched tickers are replaced by their recomputed metrics
-        others = combined.join(F.broadcast(touched), "ticker", "left_anti")
-        return others.unionByName(fresh.select(*combined.columns))
 
-    merge_touched_partitions(fresh, metrics_path, ["bucket"], keep_fresh)
+def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """Each ticker's metrics as of the last batch that touched it."""
+    latest = spark.read.parquet(metrics_path).groupBy("ticker").agg(F.max_by(F.struct(*METRIC_COLUMNS[1:]), "batch").alias("_m"))
+    return latest.select("ticker", "_m.*").where(F.col("last_date").isNotNull())
 
 
 def run_metrics_stream(
@@ -164,35 +115,25 @@ def run_metrics_stream(
     checkpoint_path: str,
     file_glob: str = "price_bars.parquet",
     max_files_per_trigger: int | None = None,
-):
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the metrics of each series up to date from bar delivery files."""
     source = stream_source(spark, source_dir, file_glob, max_files_per_trigger)
-    return (
-        source.writeStream.foreachBatch(lambda df, _id: upsert_metrics(df, bars_path, metrics_path))
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(source, lambda df, batch_id: upsert_metrics(df, bars_path, metrics_path, batch_id), checkpoint_path, available_now)
 
 
 # ---------------------------------------------------------------------------
 # Consolidated statements.
 
-STATEMENT_PARTITIONS = ["statement", "year"]
 
+def upsert_statements(batch: DataFrame, table_path: str, batch_id: int) -> None:
+    """Add a batch of statement deliveries, typed, to the statements table."""
+    write_batch(consolidate(batch), table_path, batch_id)
 
-def _keep_latest_delivery(combined: DataFrame) -> DataFrame:
-    latest = combined.groupBy("source_file").agg(F.max("delivered_at").alias("_latest"))
-    kept = combined.join(F.broadcast(latest), "source_file").filter(F.col("delivered_at") == F.col("_latest")).drop("_latest")
-    return kept.dropDuplicates(["source_file", "line_no", "delivered_at"])
 
-
-def upsert_statements(batch: DataFrame, table_path: str) -> DataFrame:
-    """Fold statement deliveries into the consolidated table: each file keeps only its latest delivery.
-
-    A delivery older than the kept one for its file leaves the file's rows as they were.
-    """
-    typed = consolidate(batch)
-    return merge_touched_partitions(typed, table_path, STATEMENT_PARTITIONS, _keep_latest_delivery)
+def read_statements(spark: SparkSession, table_path: str) -> DataFrame:
+    """The lines of each file's latest delivery, in whatever order deliveries arrived."""
+    return latest_deliveries(spark.read.parquet(table_path)).select(*CONSOLIDATED_COLUMNS)
 
 
 def run_statement_stream(
@@ -202,11 +143,8 @@ def run_statement_stream(
     checkpoint_path: str,
     file_glob: str = "statement_lines.parquet",
     max_files_per_trigger: int | None = None,
-):
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the statements table up to date from statement delivery files."""
     source = stream_source(spark, source_dir, file_glob, max_files_per_trigger)
-    return (
-        source.writeStream.foreachBatch(lambda df, _id: upsert_statements(df, table_path))
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(source, lambda df, batch_id: upsert_statements(df, table_path, batch_id), checkpoint_path, available_now)

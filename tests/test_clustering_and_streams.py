@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -63,7 +64,7 @@ def test_metrics_stream_matches_batch(spark, sf_dir):
         spark, folder, os.path.join(out, "bars"), os.path.join(out, "m"), os.path.join(out, "ck"),
         file_glob="part-*.parquet", max_files_per_trigger=1,
     ).awaitTermination()
-    got = spark_rows(spark.read.parquet(os.path.join(out, "m")).select(*U.METRIC_COLUMNS))[1]
+    got = spark_rows(U.read_metrics(spark, os.path.join(out, "m")))[1]
     want = spark_rows(U.series_metrics(PR.load_current(spark, sf_dir)))[1]
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
@@ -77,7 +78,7 @@ def test_statement_stream_matches_consolidation(spark, sf_dir):
         spark, folder, table, os.path.join(out, "ck"), file_glob="part-*.parquet", max_files_per_trigger=1
     ).awaitTermination()
     cols = ST.consolidated_lines(spark, sf_dir).columns
-    got = spark_rows(spark.read.parquet(table).select(*cols))[1]
+    got = spark_rows(U.read_statements(spark, table).select(*cols))[1]
     want = spark_rows(ST.consolidated_lines(spark, sf_dir))[1]
     assert len(got) == len(want)
     assert sorted(got, key=repr) == sorted(want, key=repr)
@@ -90,3 +91,20 @@ def test_stream_jobs_return_their_columns(spark, tiny_dir):
     m = S.latest_metrics_stream(spark, tiny_dir)
     assert m.columns == U.METRIC_COLUMNS and m.count() == PR.load_series(spark, tiny_dir).select("ticker").distinct().count()
     assert S.statement_stream_refresh(spark, tiny_dir).filter(F.col("line_no").isNull()).count() == 0
+
+
+def test_repeated_batch_and_withdrawn_close(spark):
+    out = tempfile.mkdtemp(prefix="again-")
+    bars, metrics = os.path.join(out, "bars"), os.path.join(out, "metrics")
+    day, first, later = dt.date(2024, 1, 2), dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 4)
+    schema = "ticker string, trade_date date, open double, high double, low double, close double, adj_close double, volume bigint, received_at timestamp"
+
+    def deliver(batch_id, *rows):
+        batch = spark.createDataFrame([(t, day, None, None, None, close, None, 1, at) for t, close, at in rows], schema)
+        U.upsert_metrics(batch, bars, metrics, batch_id)
+
+    deliver(0, ("A", 1.0, first), ("B", 2.0, first))
+    deliver(1, ("B", 3.0, later))  # stopped before the rest of the batch was written
+    deliver(1, ("B", 3.0, later), ("A", None, later))
+    assert {(r.ticker, r.close) for r in U.read_current_bars(spark, bars).collect()} == {("A", None), ("B", 3.0)}
+    assert [(r.ticker, r.last_close) for r in U.read_metrics(spark, metrics).collect()] == [("B", 3.0)]
