@@ -52,27 +52,30 @@ def _layer(x: np.ndarray) -> np.ndarray:
 
 
 class Graph:
-    """The layers of one shard.  Its vectors stand in random order, and each layer holds the first quarter of the one below."""
+    """The layers of one shard.  Its vectors stand in random order, and each layer holds the first quarter of the one below.
 
-    def __init__(self, ids: np.ndarray, x: np.ndarray, layers: list[np.ndarray]) -> None:
-        self.ids, self.x, self.unit, self.layers = ids, x, _unit(x), layers
+    ``copies`` says how many equal vectors each one stands for.
+    """
+
+    def __init__(self, ids: np.ndarray, copies: np.ndarray, x: np.ndarray, layers: list[np.ndarray]) -> None:
+        self.ids, self.copies, self.x, self.unit, self.layers = ids, copies, x, _unit(x), layers
 
     @classmethod
-    def build(cls, ids: np.ndarray, x: np.ndarray) -> Graph:
+    def build(cls, ids: np.ndarray, copies: np.ndarray, x: np.ndarray) -> Graph:
         unit, sizes = _unit(x), [len(x)]
         while sizes[-1] > TOP:
             sizes.append(max(TOP, sizes[-1] // LAYER_RATIO))
-        return cls(ids, x, [_layer(unit[:n]) for n in sizes])
+        return cls(ids, copies, x, [_layer(unit[:n]) for n in sizes])
 
     def dump(self) -> bytes:
         out = io.BytesIO()
-        np.savez(out, self.ids, self.x, *self.layers)
+        np.savez(out, self.ids, self.copies, self.x, *self.layers)
         return out.getvalue()
 
     @classmethod
     def load(cls, data: bytes) -> Graph:
-        ids, x, *layers = np.load(io.BytesIO(data)).values()
-        return cls(ids, x, layers)
+        ids, copies, x, *layers = np.load(io.BytesIO(data)).values()
+        return cls(ids, copies, x, layers)
 
     def search(self, q: np.ndarray, least: float, beam: int) -> np.ndarray:
         """Whether each vector of the shard was found to be at least ``least`` similar to each query."""
@@ -153,16 +156,21 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 5
     Two vectors link at a cosine of ``least`` or more.  Vectors that are null, zero, or hold null or
     non-finite components link with nothing, and only vectors of one length are compared.  ``vec_id`` has to
     be unique.  A shard's graph holds about ``shard_rows`` vectors; one block of queries meets it at a time.
+    Equal vectors (by 128 bits of hashes) are searched once, so a vector that is repeated often costs no more.
     """
     usable = F.coalesce(F.forall("x", lambda v: v.isNotNull() & (F.abs(v) < float("inf"))), F.lit(False)) & F.exists("x", lambda v: v != 0)
-    good = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("x")).where(usable).withColumn("width", F.size("x"))
+    x = F.when(usable, F.col("x"))
+    same = [F.xxhash64(F.coalesce(x, F.array(F.col("vec_id").cast("double")))).alias("one"), F.when(usable, F.xxhash64(F.lit(1), "x")).alias("two")]
+    marked = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("x")).select("vec_id", x.alias("x"), *same)
+    classes = marked.where(F.col("two").isNotNull()).groupBy("one", "two")
+    good = saved(classes.agg(F.min("vec_id").alias("vec_id"), F.min_by("x", "vec_id").alias("x"), F.count(F.lit(1)).alias("copies")).withColumn("width", F.size("x")))
     rows = good.count()
     shards, blocks = max(min_shards, -(-rows // shard_rows)), max(1, -(-rows // block_rows))
     place = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
 
     def build(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["place", "vec_id"])
-        graph = Graph.build(shard["vec_id"].to_numpy(), np.stack(shard["x"].to_numpy()))
+        graph = Graph.build(shard["vec_id"].to_numpy(), shard["copies"].to_numpy(), np.stack(shard["x"].to_numpy()))
         return pd.DataFrame({"width": [key[0]], "shard": [key[1]], "graph": [graph.dump()]})
 
     def search(key: tuple, queries: pd.DataFrame, graphs: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -171,7 +179,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 5
         graph, ids = Graph.load(graphs["graph"][0]), queries["vec_id"].to_numpy()
         row, node = graph.links(ids, np.stack(queries["x"].to_numpy()), least)
         ends, roots = _forest(ids[row], graph.ids[node])
-        counted = np.bincount(row, minlength=len(ids))
+        counted = np.bincount(row, graph.copies[node], len(ids)).astype(np.int64)
         return pd.DataFrame(
             {"vec_id": np.concatenate([ends, ids]), "near": np.concatenate([roots, ids]), "links": np.concatenate([np.zeros_like(ends), counted])}
         )
@@ -192,11 +200,16 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 5
     )
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     roots = connected(found.where("vec_id != near").select("vec_id", "near")).select(F.col("node").alias("vec_id"), "root")
-    return (
-        vectors.select("vec_id")
+    found_classes = (
+        good.select("one", "two", "copies", "vec_id")
         .join(counts, "vec_id", "left")
         .join(roots, "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
+        .select("one", "two", (F.col("n_links") + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
+    )
+    return (
+        marked.select("vec_id", "one", "two")
+        .join(found_classes, ["one", "two"], "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     )
 
 
