@@ -72,12 +72,16 @@ def fit_tree(x: np.ndarray, y: np.ndarray, max_depth: int = 5) -> list[dict]:
 
 
 def apply_tree(nodes: list[dict], x: np.ndarray) -> np.ndarray:
+    """``p_up`` of the leaf that each row of ``x`` reaches; all rows of a node move on together."""
     out = np.empty(len(x), dtype=float)
-    for i, row in enumerate(x):
-        node = nodes[0]
-        while "feature" in node:
-            node = nodes[node["left"] if row[node["feature"]] <= node["threshold"] else node["right"]]
-        out[i] = node["p_up"]
+    waiting = [(nodes[0], np.arange(len(x)))]
+    while waiting:
+        node, rows = waiting.pop()
+        if "feature" in node:
+            left = x[rows, node["feature"]] <= node["threshold"]
+            waiting += [(nodes[node["left"]], rows[left]), (nodes[node["right"]], rows[~left])]
+        else:
+            out[rows] = node["p_up"]
     return out
 
 

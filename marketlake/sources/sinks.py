@@ -57,7 +57,7 @@ def load_index_portfolios(
 
     Writes ``constituents`` (partitioned by index_code, replacing only the loaded
     indices), ``rejects`` and ``coverage``, then appends one audit record per
-    loaded file to ``load_audit``.
+    loaded file and per file that failed validation to ``load_audit``.
     """
     files = PF.portfolio_files(read_table(spark, base, LANDED_FILES))
     catalog = read_table(spark, base, INDEX_CATALOG)
@@ -90,6 +90,13 @@ def load_index_portfolios(
             F.lit("rows"), F.coalesce(F.col("_rows"), F.lit(0)).cast("string"),
         ).alias("extra"),
     )
+    failed = checks.filter(F.col("status") != "valid").select(
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("key"),
+        F.lit("failed").alias("status"),
+        F.col("reason").alias("failure_point"),
+        F.create_map(F.lit("input_file"), F.col("path")).alias("extra"),
+    )
+    results = results.unionByName(failed)
     append_audit(A.audit_records(spark, results, "index_portfolios", "processed", "transform_1", run_id, ts, "B3"), f"{out_root}/load_audit")
     lines.unpersist()
     return {

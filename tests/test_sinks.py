@@ -31,7 +31,10 @@ def test_portfolio_load_writes_partitions_rejects_and_audit(spark, sf_dir):
     want = sorted(spark_rows(PP.index_portfolio_load(spark, sf_dir).select("index_code", "code", "source_path"))[1])
     assert got == want
     audit = spark.read.parquet(os.path.join(root, "load_audit"))
-    assert audit.count() == out["constituents"].select("source_path").distinct().count()
+    loaded, failed = audit.filter("status = 'successful'"), audit.filter("status = 'failed'")
+    assert loaded.count() == out["constituents"].select("source_path").distinct().count()
+    bad = [r.path for r in out["checks"].filter("status != 'valid'").collect()]
+    assert bad and sorted(r.extra["input_file"] for r in failed.collect()) == sorted(bad)
     assert set(os.listdir(os.path.join(root, "constituents"))) >= {f"index_code={r[0]}" for r in got}
 
 
