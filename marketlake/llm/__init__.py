@@ -12,5 +12,5 @@ interface, and beside it the job that applies it to the tables of a folder.
 ``toxicity``    calibrated toxicity score
 ``substrings``  passages that repeat an earlier passage byte for byte
 ``sharding``    a uniform shuffle of records into shards
-``vectors``     near-duplicate embeddings through per-shard proximity graphs
+``vectors``     near-duplicate embeddings, each compared with all others
 """

@@ -1,16 +1,11 @@
-"""Near-duplicate embeddings by navigable small-world graphs, one per shard.
+"""Near-duplicate embeddings: every vector is compared with every other, block by block.
 
-Every vector is looked up in the graph of every shard.  A search starts among the few vectors of the top
-layer and descends; around vectors that are similar enough it spreads until no more turn up.  In each
-block of queries some are also compared with the whole shard, and the block is searched again with a wider
-beam until those audits find what the search found.
+The vectors are dealt into blocks, and each pair of blocks is one matrix product in double precision, taken
+in slices that fit in memory.  The result is exact: no link is missed, whatever groups the vectors form.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,144 +14,59 @@ from pyspark.sql import functions as F
 from marketlake.llm.components import connected
 from marketlake.llm.storage import saved
 
-NEIGHBOURS = 12
-LAYER_RATIO = 4
-TOP = 64
-AUDITED = 48
-ROUNDING = 1e-4
+SLICE = 256
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
-    return (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
-
-
-def _layer(x: np.ndarray) -> np.ndarray:
-    """Links of each vector: its nearest ones and those that chose it first, filled up with itself."""
-    n, k = len(x), min(NEIGHBOURS, len(x) - 1)
-    near = np.empty((n, k), np.int32)
-    for at in range(0, n, 1024):
-        similar = x[at : at + 1024] @ x.T
-        similar[np.arange(len(similar)), np.arange(at, at + len(similar))] = -2
-        top = np.argpartition(-similar, k - 1, axis=1)[:, :k] if k else near[at : at + 1024]
-        near[at : at + 1024] = np.take_along_axis(top, np.argsort(-np.take_along_axis(similar, top, 1), axis=1), 1)
-    links = np.repeat(np.arange(n, dtype=np.int32)[:, None], 3 * NEIGHBOURS, axis=1)
-    links[:, :k] = near
-    # Ordered by target and then by how early it was chosen, the first guests of each vector get the free places.
-    target, guest, choice = near.T.ravel(), np.tile(np.arange(n, dtype=np.int32), k), np.repeat(np.arange(k), n)
-    order = np.lexsort((choice, target))
-    target, guest = target[order], guest[order]
-    place = np.arange(len(target)) - np.searchsorted(target, target)
-    free = place < 2 * NEIGHBOURS
-    links[target[free], NEIGHBOURS + place[free]] = guest[free]
-    return links
-
-
-class Graph:
-    """The layers of one shard.  Its vectors stand in random order, and each layer holds the first quarter of the one below.
-
-    ``copies`` says how many equal vectors each one stands for.
-    """
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
-    def __init__(self, ids: np.ndarray, copies: np.ndarray, x: np.ndarray, layers: list[np.ndarray]) -> None:
-        self.ids, self.copies, self.x, self.unit, self.layers = ids, copies, x, _unit(x), layers
-
-    @classmethod
-    def build(cls, ids: np.ndarray, copies: np.ndarray, x: np.ndarray) -> Graph:
-        unit, sizes = _unit(x), [len(x)]
-        while sizes[-1] > TOP:
-            sizes.append(max(TOP, sizes[-1] // LAYER_RATIO))
-        return cls(ids, copies, x, [_layer(unit[:n]) for n in sizes])
-
-    def dump(self) -> bytes:
-        out = io.BytesIO()
-        np.savez(out, self.ids, self.copies, self.x, *self.layers)
-        return out.getvalue()
-
-    @classmethod
-    def load(cls, data: bytes) -> Graph:
-        ids, copies, x, *layers = np.load(io.BytesIO(data)).values()
-        return cls(ids, copies, x, layers)
-
-    def search(self, q: np.ndarray, least: float, beam: int) -> np.ndarray:
-        """Whether each vector of the shard was found to be at least ``least`` similar to each query."""
-        top = len(self.layers[-1])
-        ids = np.tile(np.arange(top), (len(q), 1))
-        similar = q @ self.unit[:top].T
-        for links in reversed(self.layers):
-            seen = np.zeros((len(q), len(links)), bool)
-            np.put_along_axis(seen, ids, True, 1)
-            hit = np.zeros_like(seen)
-            np.put_along_axis(hit, ids, similar >= least, 1)
-            done = np.zeros_like(ids, bool)
-            while True:
-                keep = np.argsort(-similar, axis=1)[:, :beam]
-                ids, similar, done = (np.take_along_axis(a, keep, 1) for a in (ids, similar, done))
-                waiting = np.where(done, -np.inf, similar)
-                nexts = np.argsort(-waiting, axis=1)[:, :4]
-                useful = np.isfinite(np.take_along_axis(waiting, nexts, 1))
-                if not useful.any():
-                    break
-                np.put_along_axis(done, nexts, True, 1)
-                found = np.where(useful[:, :, None], links[np.take_along_axis(ids, nexts, 1)], -1).reshape(len(q), -1)
-                found.sort(axis=1)
-                fresh = found >= 0
-                fresh[:, 1:] &= found[:, 1:] != found[:, :-1]
-                fresh &= ~np.take_along_axis(seen, np.maximum(found, 0), 1)
-                row, column = np.nonzero(fresh)
-                node = found[row, column]
-                seen[row, node] = True
-                near = np.full(found.shape, -np.inf, np.float32)
-                near[row, column] = value = np.einsum("ij,ij->i", q[row], self.unit[node])
-                hit[row, node] = value >= least
-                ids = np.concatenate([ids, np.maximum(found, 0)], 1)
-                similar = np.concatenate([similar, near], 1)
-                done = np.concatenate([done, ~fresh], 1)
-            ids, similar = np.where(np.isfinite(similar), ids, 0), similar
-        row, node = np.nonzero(hit)
-        while len(row):  # spread among similar vectors, however many there are
-            row, node = np.repeat(row, self.layers[0].shape[1]), self.layers[0][node].ravel()
-            fresh = ~seen[row, node]
-            row, node = np.divmod(np.unique(row[fresh].astype(np.int64) * len(self.x) + node[fresh]), len(self.x))
-            seen[row, node] = True
-            close = np.einsum("ij,ij->i", q[row], self.unit[node]) >= least
-            row, node = row[close], node[close]
-            hit[row, node] = True
-        return hit
-
-    def links(self, ids: np.ndarray, x: np.ndarray, least: float, beam: int = 24, recall: float = 0.98) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, vector of the shard) with a cosine of ``least`` or more in double precision, none with itself."""
-        q = _unit(x)
-        audited = np.linspace(0, len(q) - 1, min(AUDITED, len(q))).astype(int)
-        true = q[audited] @ self.unit.T >= least
-        hit = self.search(q, least - ROUNDING, beam)
-        while (hit[audited] & true).sum() < recall * true.sum() and beam < len(self.x):
-            beam *= 2
-            hit = self.search(q, least - ROUNDING, beam)
-        row, node = np.nonzero(hit & (ids[:, None] != self.ids[None, :]))
-        norms = np.linalg.norm(x, axis=1)[row] * np.linalg.norm(self.x, axis=1)[node]
-        close = np.einsum("ij,ij->i", x[row], self.x[node]) / norms >= least
-        return row[close], node[close]
-
-
-def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each end of the pairs with the smallest id that it reaches by them: as connected as the pairs, but no more than the ends."""
-    ends, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b, root = at[: len(a)], at[len(a) :], np.arange(len(ends))
+
+def _forest(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ... the smallest one that it reaches by the pairs."""
+    root = np.arange(nodes)
     while not np.array_equal(root[a], root[b]):
         least = np.minimum(root[a], root[b])
         np.minimum.at(root, root[a], least)
         np.minimum.at(root, root[b], least)
         root = root[root]
-    return ends, ends[root]
+    return root
+
 
+def compare_blocks(first: pd.DataFrame, second: pd.DataFrame | None, least: float) -> pd.DataFrame:
+    """``vec_id``, ``near`` and ``links`` of the vectors that link between two blocks, or within one if ``second`` is None.
 
-def similar_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 50_000, min_shards: int = 8, block_rows: int = 2048) -> DataFrame:
+    Blocks have ``vec_id``, ``x`` and ``copies``, the number of equal vectors each row stands for.  ``links``
+    counts copies; the pairs ``vec_id``, ``near`` connect the same vectors as all links do.
+    """
+    blocks = [first] if second is None else [first, second]
+    if not all(map(len, blocks)):
+        return pd.DataFrame({"vec_id": [], "near": [], "links": []}).astype("int64")
+    ids, copies = (np.concatenate([b[name].to_numpy() for b in blocks]) for name in ("vec_id", "copies"))
+    units = [_unit(np.stack(b["x"].to_numpy())) for b in blocks]
+    begin, nodes = len(ids) - len(units[-1]), np.arange(len(ids))
+    links, root = np.zeros(len(ids)), nodes
+    for at in range(0, len(units[0]), SLICE):
+        close = units[0][at : at + SLICE] @ units[-1].T >= least
+        if second is None:
+            close[np.arange(len(close)), np.arange(at, at + len(close))] = False
+        a, b = np.nonzero(close)
+        a, b = a + at, b + begin
+        links += np.bincount(a, copies[b], len(ids))
+        if second is not None:
+            links += np.bincount(b, copies[a], len(ids))
+        if len(a):
+            root = _forest(np.concatenate([a, nodes]), np.concatenate([b, root]), len(ids))
+    linked = links > 0
+    return pd.DataFrame({"vec_id": ids[linked], "near": ids[root[linked]], "links": links[linked].astype(np.int64)})
+
+
+def similar_vectors(vectors: DataFrame, least: float = 0.95, block_rows: int = 8192, min_blocks: int = 8) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` for every row of ``vectors`` (``vec_id``, ``embedding``).
 
     Two vectors link at a cosine of ``least`` or more.  Vectors that are null, zero, or hold null or
     non-finite components link with nothing, and only vectors of one length are compared.  ``vec_id`` has to
-    be unique.  A shard's graph holds about ``shard_rows`` vectors; one block of queries meets it at a time.
-    Equal vectors (by 128 bits of hashes) are searched once, so a vector that is repeated often costs no more.
+    be unique.  A block holds about ``block_rows`` vectors, and a task compares two blocks at a time.
+    Equal vectors (by 128 bits of hashes) are compared once, so a vector that is repeated often costs no more.
     """
     usable = F.coalesce(F.forall("x", lambda v: v.isNotNull() & (F.abs(v) < float("inf"))), F.lit(False)) & F.exists("x", lambda v: v != 0)
     x = F.when(usable, F.col("x"))
@@ -164,39 +74,17 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 5
     marked = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("x")).select("vec_id", x.alias("x"), *same)
     classes = marked.where(F.col("two").isNotNull()).groupBy("one", "two")
     good = saved(classes.agg(F.min("vec_id").alias("vec_id"), F.min_by("x", "vec_id").alias("x"), F.count(F.lit(1)).alias("copies")).withColumn("width", F.size("x")))
-    rows = good.count()
-    shards, blocks = max(min_shards, -(-rows // shard_rows)), max(1, -(-rows // block_rows))
-    place = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-
-    def build(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["place", "vec_id"])
-        graph = Graph.build(shard["vec_id"].to_numpy(), shard["copies"].to_numpy(), np.stack(shard["x"].to_numpy()))
-        return pd.DataFrame({"width": [key[0]], "shard": [key[1]], "graph": [graph.dump()]})
-
-    def search(key: tuple, queries: pd.DataFrame, graphs: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        if not len(queries) or not len(graphs):
-            return pd.DataFrame({"vec_id": [], "near": [], "links": []}).astype("int64")
-        graph, ids = Graph.load(graphs["graph"][0]), queries["vec_id"].to_numpy()
-        row, node = graph.links(ids, np.stack(queries["x"].to_numpy()), least)
-        ends, roots = _forest(ids[row], graph.ids[node])
-        counted = np.bincount(row, graph.copies[node], len(ids)).astype(np.int64)
-        return pd.DataFrame(
-            {"vec_id": np.concatenate([ends, ids]), "near": np.concatenate([roots, ids]), "links": np.concatenate([np.zeros_like(ends), counted])}
-        )
-
-    graphs = saved(
-        good.withColumn("shard", place)
-        .withColumn("place", F.xxhash64("vec_id", F.lit(1)))
-        .groupBy("width", "shard")
-        .applyInPandas(build, "width int, shard int, graph binary")
-    )
-    queries = good.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(blocks)).cast("int"))
-    keys = ["width", "shard", "block"]
+    blocks = max(min_blocks, -(-good.count() // block_rows))
+
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, low, high = key
+        return compare_blocks(rows[rows["block"] == low], rows[rows["block"] == high] if low != high else None, least)
+
+    dealt = good.select("width", "vec_id", "x", "copies", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+    pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     found = saved(
-        queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        .groupBy(keys)
-        .cogroup(graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy(keys))
-        .applyInPandas(search, "vec_id long, near long, links long")
+        pairs.groupBy("width", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .applyInPandas(compare, "vec_id long, near long, links long")
     )
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     roots = connected(found.where("vec_id != near").select("vec_id", "near")).select(F.col("node").alias("vec_id"), "root")
@@ -204,7 +92,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 5
         good.select("one", "two", "copies", "vec_id")
         .join(counts, "vec_id", "left")
         .join(roots, "vec_id", "left")
-        .select("one", "two", (F.col("n_links") + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
+        .select("one", "two", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
     )
     return (
         marked.select("vec_id", "one", "two")

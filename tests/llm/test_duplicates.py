@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import xxhash
 
 from marketlake.llm import simhash, substrings, vectors
@@ -96,3 +97,15 @@ def test_similar_vectors(spark):
     assert all(found[i]["n_links"] <= links[i] for i in range(len(x)))
     assert sum(found[i]["component_id"] == expected[i] for i in range(len(x))) >= 0.98 * len(x)
     assert all(found[1000 + i]["n_links"] == 0 and found[1000 + i]["component_id"] == 1000 + i for i in range(len(odd)))
+
+
+def test_similar_vectors_lose_no_link_of_any_group(spark):
+    pick = np.random.default_rng(5)
+    groups = np.repeat(np.arange(55), [3000] + [112] * 54)
+    x = pick.normal(size=(55, 32))[groups] + 0.05 * pick.normal(size=(len(groups), 32))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.95
+    data = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(x)), "embedding": x.tolist()}))
+    found = vectors.similar_vectors(data).toPandas().sort_values("vec_id")
+    assert found["n_links"].tolist() == (close.sum(axis=1) - 1).tolist()
+    assert found["component_id"].tolist() == np.searchsorted(groups, groups).tolist()
