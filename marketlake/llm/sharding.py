@@ -8,11 +8,13 @@ another.  No shard is ever sorted as a whole.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.storage import saved
+from marketlake.session import shared_folder
 
 
 def shard_of(record_id: Column, shards: int, seed: int = 0) -> Column:
@@ -69,18 +71,26 @@ def shuffled_shards(
     )
 
 
-def write_shards(records: DataFrame, path: str, shards: int, id_col: str, size: Column, **options) -> None:
-    """Write :func:`shuffled_shards` to a new folder ``path``, one subfolder per shard, rows with their slots."""
-    shuffled_shards(records, shards, id_col, size, **options).write.partitionBy("shard").parquet(path)
+def write_shards(records: DataFrame, path: str, shards: int, id_col: str, size: Column, **options) -> DataFrame:
+    """Write :func:`shuffled_shards` to a new folder ``path``, one subfolder per shard, rows with their slots.
+
+    Returns a scan of what was written.
+    """
+    shuffled = shuffled_shards(records, shards, id_col, size, **options)
+    shuffled.write.partitionBy("shard").parquet(path)
+    return records.sparkSession.read.schema(shuffled.schema).parquet(path)
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
-    """Shard and slot of every document in 8 shards, and its shard if there were 9."""
-    docs = spark.read.parquet(f"{base}/documents.parquet").select(
+    """Write all documents to 8 shards in the shared folder; of each written one its shard, slot, size and checksum, and its shard if there were 9."""
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+    path = f"{shared_folder(spark).rstrip('/')}/shards-{uuid.uuid4().hex}"
+    return write_shards(spark.read.parquet(f"{base}/documents.parquet"), path, 8, "doc_id", size).select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        size.alias("size"),
         F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
-    )
-    return shuffled_shards(docs, 8, "doc_id", F.col("size")).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", shard_of(F.col("doc_id"), 9).alias("grown_shard")
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(F.col("doc_id"), 9).alias("grown_shard"),
     )

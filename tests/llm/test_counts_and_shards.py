@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -69,3 +70,19 @@ def test_shards_are_gapless_stable_and_grow_into_the_new_one(spark):
     key = ["doc_id", "shard", "slot"]
     assert sorted(map(tuple, found[key].values)) == sorted(map(tuple, shuffle().toPandas()[key].values))
     assert sharding.shuffled_shards(docs.limit(0), 4, "doc_id", size).count() == 0
+
+
+def test_shards_are_written_with_whole_documents(spark, scratch_dir):
+    docs = documents(spark)
+    docs.write.parquet(f"{scratch_dir}/sharded/documents.parquet")
+    found = sharding.document_shards(spark, f"{scratch_dir}/sharded")
+    files = found.inputFiles()
+    assert files and all("/shard=" in name for name in files)
+    written = spark.read.schema(docs.schema).parquet(*files)
+    assert sorted(map(str, written.collect())) == sorted(map(str, docs.collect()))
+    texts = {row[0]: (row[1] or "").encode() for row in rows()}
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in found.collect()} == {
+        i: (len(text) + 1, zlib.crc32(text)) for i, text in texts.items()
+    }
+    documents(spark, []).write.parquet(f"{scratch_dir}/none/documents.parquet")
+    assert sharding.document_shards(spark, f"{scratch_dir}/none").count() == 0
