@@ -7,6 +7,7 @@ one bit away from it; matches are verified over all 64 bits.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,25 +68,46 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return probes.join(table, ["half", "value"]).where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, *more: Column) -> DataFrame:
+    """``doc_id``, ``more``, ``fingerprint``, ``component_id`` and ``group``, the smallest fingerprint that links reach."""
+    marked = saved(docs.select("doc_id", *more, simhash(F.col("text"), shingle_words).alias("fingerprint")))
+    prints = saved(marked.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("least")))
+    roots = connected(similar_fingerprints(prints.select(F.col("print").alias("id"), "print"), max_bits))
+    classes = saved(prints.join(roots, F.col("print") == F.col("node"), "left").select("print", "least", F.coalesce("root", "print").alias("group")))
+    components = classes.groupBy("group").agg(F.min("least").alias("component_id"))
+    return marked.join(classes.drop("least").join(components, "group"), F.col("fingerprint") == F.col("print")).drop("print")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` that links of fingerprints reach.
 
     Texts with one fingerprint are one node however many they are, so copies never meet in pairs.  Texts
-    without words share fingerprint 0 and link like any other.  Rows with a null ``doc_id`` take part with
-    the others of their fingerprint; alone, they have a null ``component_id``.
+    without words share fingerprint 0 and link like any other.  Rows with a null ``doc_id`` take part like
+    all others; a component of nothing else has a null ``component_id``.
     """
-    marked = saved(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
-    prints = saved(marked.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("id")))
-    roots = connected(similar_fingerprints(prints, max_bits))
-    classes = prints.join(roots, F.col("id") == F.col("node"), "left").select("print", F.coalesce("root", "id").alias("component_id"))
-    return marked.join(classes, F.col("fingerprint") == F.col("print")).select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` without those that have a near duplicate with a smaller ``doc_id`` in their component."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    later = saved(found.where(F.col("component_id") < F.col("doc_id")).select("doc_id"))
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each component of near duplicates: the one with the smallest ``doc_id``.
+
+    Null ids come last.  Among rows of one id a hash of their columns decides, and of equal rows one stays.
+    """
+    hashed = [F.col(f.name) for f in docs.schema if not {"map", "variant"} & set(re.split(r"\W", f.dataType.simpleString()))]
+    record = F.xxhash64(*hashed).alias("__record")
+    found = _grouped(docs, shingle_words, max_bits, record).groupBy("group", "doc_id", "__record").agg(F.count(F.lit(1)).alias("rows"))
+    found = saved(found.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "__record")))
+    first = found.groupBy("group").agg(F.min("rank").alias("first"))
+    # Most rows are the only first one of their component, so just the others are looked up.
+    others = saved(
+        found.join(first, "group")
+        .select(F.col("doc_id").alias("__id"), F.col("__record").alias("__of"), (F.col("rank") == F.col("first")).alias("stays"), "rows")
+        .where("NOT stays OR rows > 1")
+    )
+    marked = docs.select("*", record)
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__record") == F.col("__of"))
+    repeated = marked.join(others.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "__record"])
+    return marked.join(others, same, "left_anti").union(repeated).select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

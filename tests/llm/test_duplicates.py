@@ -46,6 +46,15 @@ def test_fingerprints_and_components(spark):
     assert kept.columns == documents(spark).columns
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made up for the test: repeated rows, one id with two texts, and null ids.
+    one, two, three, four = ("alpha beta gamma delta", "river stone ring café", "one two three four", "north south east west")
+    data = [(1, one), (1, one), (2, one), (None, one), (3, two), (3, three), (4, three), (None, four), (None, four)]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    kept = simhash.keep_first(docs)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, one), (3, two), (3, three), (None, four)]))
+
+
 def test_every_pair_of_close_fingerprints_is_found(spark):
     pick = random.Random(2)
     values = [pick.getrandbits(64) for _ in range(40)]
