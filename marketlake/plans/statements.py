@@ -68,16 +68,25 @@ def statement_delivery_changes(spark: SparkSession, base: str) -> DataFrame:
 STATEMENT_KINDS = tuple(f"{kind}_{scope}" for kind in ("BPA", "BPP", "DFC_MD", "DFC_MI", "DMPL", "DRA", "DRE", "DVA") for scope in ("con", "ind"))
 
 
-def statement_restart_plan(spark: SparkSession, base: str, first_year: int = 2011, last_year: int = 2025) -> DataFrame:
-    """Statement archives and per-ticker outputs still to run after a stop, each with the reason."""
-    item = "stage string, step string, key string, newest boolean, path string"
-    archives = spark.createDataFrame(
-        [
-            (stage, step, f"itr_cia_aberta_{year}.zip", year > last_year - 2, f"itr_cia_aberta_{year}.zip")
-            for stage, step in (("extract", "download_zip"), ("extract_zip", "extract_zip"))
-            for year in range(first_year, last_year + 1)
-        ],
-        item,
+def _due_years(spark: SparkSession, base: str, first_year: int, last_year: int | None) -> DataFrame:
+    """``year`` and ``last``, the last of them."""
+    dates = read_table(spark, base, LANDED_FILES).agg(F.max("modification_time").alias("at"))
+    dates = dates.union(read_table(spark, base, LOAD_AUDIT).agg(F.max("ts"))).union(_lines(spark, base).agg(F.max("delivered_at")))
+    seen = F.coalesce(F.year(F.max("at")), F.year(F.current_date()))
+    last = dates.agg(F.greatest(F.lit(first_year), seen if last_year is None else F.lit(last_year)).alias("last"))
+    return last.select("last", F.explode(F.sequence(F.lit(first_year), "last")).alias("year"))
+
+
+def statement_restart_plan(spark: SparkSession, base: str, first_year: int = 2011, last_year: int | None = None) -> DataFrame:
+    """Statement archives and per-ticker outputs still to run after a stop, each with the reason.
+
+    Archives are due up to ``last_year``: unless given, the year of the latest landed file, audit record or
+    statement delivery, or the current year where there are none.
+    """
+    steps = spark.createDataFrame([("extract", "download_zip"), ("extract_zip", "extract_zip")], "stage string, step string")
+    archive = F.format_string("itr_cia_aberta_%d.zip", "year")
+    archives = steps.crossJoin(_due_years(spark, base, first_year, last_year)).select(
+        "stage", "step", archive.alias("key"), (F.col("year") > F.col("last") - 2).alias("newest"), archive.alias("path")
     )
     roots = _registry(spark, base).select(F.substring("ticker", 1, 4).alias("root")).where("root IS NOT NULL").distinct()
     step = F.concat(F.lit("transform_2/"), "root")
@@ -228,8 +237,10 @@ FROM g WHERE old IS DISTINCT FROM new"""
 STATEMENT_RESTART_PLAN_SQL = f"""WITH st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stage, step, key
     ORDER BY ts DESC, coalesce(status = 'failed', false) DESC, run_id DESC, status DESC NULLS LAST, failure_point DESC NULLS LAST) AS rn
   FROM load_audit WHERE pipeline = 'quarterly_statements') t WHERE rn = 1),
-z AS (SELECT s.stage, s.step, 'itr_cia_aberta_' || y.year || '.zip' AS key, y.year >= 2024 AS newest
-  FROM (VALUES ('extract', 'download_zip'), ('extract_zip', 'extract_zip')) s(stage, step), range(2011, 2026) y(year)),
+d AS (SELECT greatest(2011, coalesce(year(greatest((SELECT max(modification_time) FROM landed_files), (SELECT max(ts) FROM load_audit),
+    (SELECT max(delivered_at) FROM statement_lines))), year(current_date))) AS last),
+z AS (SELECT s.stage, s.step, 'itr_cia_aberta_' || y.year || '.zip' AS key, y.year >= d.last - 1 AS newest
+  FROM (VALUES ('extract', 'download_zip'), ('extract_zip', 'extract_zip')) s(stage, step), d, LATERAL (SELECT unnest(range(2011, d.last + 1)) AS year) y),
 p AS (SELECT DISTINCT 'transform_2/' || left(ticker, 4) AS step, left(ticker, 4) || '_itr_cia_aberta_' || k.kind AS key
   FROM company_registry, (SELECT unnest({list(STATEMENT_KINDS)}) AS kind) k WHERE ticker IS NOT NULL),
 i AS (SELECT *, EXISTS (SELECT 1 FROM landed_files l WHERE ends_with(l.path, '/' || z.key)) AS there FROM z UNION ALL

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from marketlake.operators.statements import FACT
 from marketlake.plans import statements as S
+from tests.conftest import duck_for
 from tests.frames import assert_same_rows
 
 CASES = [
@@ -24,3 +31,16 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_statement_job_matches_sql(spark, sf_dir, duck, name, job, sql, key):
     assert_same_rows(job(spark, sf_dir), duck, sql, key=key)
+
+
+def test_restart_plan_reaches_the_year_of_the_latest_records(spark, tiny_dir, tmp_path):
+    for name in os.listdir(tiny_dir):
+        if name != "load_audit.parquet":
+            os.symlink(os.path.join(tiny_dir, name), tmp_path / name)
+    audit = pq.read_table(os.path.join(tiny_dir, "load_audit.parquet"))
+    later = pc.add(audit["ts"], pa.scalar(dt.timedelta(days=365)))
+    pq.write_table(audit.set_column(audit.column_names.index("ts"), "ts", later), tmp_path / "load_audit.parquet")
+    plan = S.statement_restart_plan(spark, str(tmp_path))
+    newest = {r["key"] for r in plan.where("reason = 'newest'").collect()}
+    assert newest == {"itr_cia_aberta_2025.zip", "itr_cia_aberta_2026.zip"}
+    assert_same_rows(plan, duck_for(str(tmp_path)), S.STATEMENT_RESTART_PLAN_SQL)
