@@ -13,4 +13,7 @@ interface, and beside it the job that applies it to the tables of a folder.
 ``substrings``  passages that repeat an earlier passage byte for byte
 ``sharding``    a uniform shuffle of records into shards
 ``vectors``     near-duplicate embeddings, each compared with all others
+``packing``     documents in training sequences of one length
+``whitening``   uncorrelated components of embeddings
+``spelling``    spelling variants of frequent words
 """
