@@ -123,3 +123,29 @@ def monthly_bars(
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("bars"),
     ).select(key, "month", "_last.close", "_last.adj_close", "volume", "bars")
+
+
+def check_adjusted_closes(bars: DataFrame, actions: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Each bar's adjusted close beside one ``rebuilt`` from its close and the payouts after it, with a ``status``.
+
+    ``bars`` are current bars; ``actions`` are announced payouts, of which the last announcement counts.  Bars and
+    payouts of a series are put in one order of dates: a payout takes its factor from the close before it, and a
+    bar multiplies the factors after it.  Closes and amounts are both restated for splits, which change nothing.
+    """
+    paid = actions.where(F.col("kind").isin("dividend", "interest_on_equity")).groupBy("ticker", "ex_date", "kind")
+    paid = paid.agg(F.max_by("amount", "received_at").alias("amount")).groupBy("ticker", F.col("ex_date").alias("trade_date"))
+    payouts = paid.agg(F.sum(F.coalesce(F.nanvl("amount", F.lit(0.0)), F.lit(0.0))).alias("amount"))
+    series = bars.where(usable("close") & (F.col("close") > 0)).select("ticker", "trade_date", "close", "adj_close")
+    # A payout on a bar's day comes before that bar.
+    events = series.withColumn("is_bar", F.lit(True)).unionByName(payouts.withColumn("is_bar", F.lit(False)), allowMissingColumns=True)
+    onward = Window.partitionBy("ticker").orderBy("trade_date", "is_bar")
+    backward = Window.partitionBy("ticker").orderBy(F.desc("trade_date"), F.desc("is_bar")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_bar = F.max(F.when(F.col("is_bar"), F.col("trade_date"))).over(Window.partitionBy("ticker"))
+    before = F.last("close", ignorenulls=True).over(onward.rowsBetween(Window.unboundedPreceding, -1))
+    counts = ~F.col("is_bar") & before.isNotNull() & (F.col("trade_date") <= last_bar)
+    factor = F.when(counts, 1 - F.col("amount") / before).otherwise(1.0)
+    rebuilt = events.withColumn("factor", factor).withColumn("rebuilt", F.col("close") * F.product("factor").over(backward)).where("is_bar")
+    ratio = F.when(usable("adj_close") & (F.col("rebuilt") != 0), F.col("adj_close") / F.col("rebuilt"))
+    fits = ratio.between(1 - tolerance, 1 + tolerance)
+    status = F.when(~usable("adj_close"), "missing").when(fits, "ok").otherwise("off")
+    return rebuilt.select("ticker", "trade_date", "close", "adj_close", "rebuilt", ratio.alias("ratio"), status.alias("status"))

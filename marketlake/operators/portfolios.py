@@ -10,7 +10,7 @@ never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import file_name, utrim
@@ -135,8 +135,6 @@ def _weight(f, to: str = "decimal(9,3)"):
 
 def constituents(lines: DataFrame) -> DataFrame:
     """Typed constituent rows from accepted body lines; a code repeated in a file keeps its first line."""
-    from pyspark.sql import Window
-
     acc = body_lines(lines).filter(is_accepted(F.col("line")))
     f = _fields(F.col("line"))
     typed = acc.select(
@@ -162,6 +160,40 @@ def rejects(lines: DataFrame) -> DataFrame:
     return body.select("path", "line_no", "line", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def portfolio_changes(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Constituents that entered, left or changed between each file of an index and the one before it.
+
+    ``files`` has ``path``, ``index_code`` and ``modification_time``; ``rows`` are their :func:`constituents`.  Each
+    constituent is listed once for its own file and once for the next, where both sides meet; files without
+    constituents are passed over.
+    """
+    held = rows.select("path").distinct().join(files, "path")
+    by_time = Window.partitionBy("index_code").orderBy("modification_time", "path")
+    following = F.lead(F.struct("path", "modification_time")).over(by_time)
+    placed = held.select("index_code", "path", "modification_time", F.lag("path").over(by_time).alias("_before"), following.alias("_after"))
+    values = F.struct("theoretical_qty", "weight_pct")
+    nothing = F.lit(None).cast("struct<theoretical_qty: bigint, weight_pct: decimal(9,3)>")
+
+    def side(path: Column, at: Column, previous: Column, old: Column, new: Column) -> Column:
+        return F.struct(path.alias("path"), at.alias("changed_at"), previous.alias("previous_path"), old.alias("old"), new.alias("new"))
+
+    as_new = side(F.col("path"), F.col("modification_time"), F.col("_before"), nothing, values)
+    as_old = side(F.col("_after.path"), F.col("_after.modification_time"), F.col("path"), values, nothing)
+    both = rows.join(placed, "path").select("index_code", "code", F.explode(F.array(as_new, as_old)).alias("_s")).select("index_code", "code", "_s.*")
+    met = (
+        both.where(F.col("path").isNotNull() & F.col("previous_path").isNotNull())
+        .groupBy("index_code", "path", "changed_at", "previous_path", "code")
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return met.select(
+        "index_code", "path", "changed_at", "previous_path", "code", change.alias("change"),
+        F.col("old.theoretical_qty").alias("old_qty"), F.col("new.theoretical_qty").alias("new_qty"),
+        F.col("old.weight_pct").alias("old_weight_pct"), F.col("new.weight_pct").alias("new_weight_pct"),
+    )
+
+
 def coverage(catalog: DataFrame, tagged_files: DataFrame, processed: DataFrame) -> DataFrame:
     """Per catalog code: a usable raw file exists, a processed output exists; found, total and missing repeat."""
     raw = tagged_files.filter(F.col("length") > 0).select("index_code").distinct().withColumn("has_raw", F.lit(True))

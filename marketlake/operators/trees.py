@@ -1,4 +1,4 @@
-"""One Gini decision tree per series, fitted and applied inside grouped pandas tasks.
+"""Gini decision trees per series, fitted inside grouped pandas tasks, saved as a table, and applied from it.
 
 Spark's MLlib fits one model over a whole DataFrame; fitting a separate small
 tree for every ticker would need a driver-side loop.  Instead the rows are
@@ -11,11 +11,13 @@ rerun gives the same tree, and test rows never influence a fit.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 
 def _gini(pos: np.ndarray, tot: np.ndarray) -> np.ndarray:
@@ -85,64 +87,62 @@ def apply_tree(nodes: list[dict], x: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_and_score(
+#: One model per series and cut-off date: rows and rises it was fitted on, and its nodes as JSON with features by name.
+MODEL_SCHEMA = "{key} string, cutoff date, train_rows long, train_rises long, tree_json string"
+
+
+def fit_models(
     rows: DataFrame,
     features: list[str],
-    fit_flag: str = "is_train",
+    known: str,
+    cutoffs: list[dt.date] | None = None,
     label: str = "label",
     key: str = "ticker",
     max_depth: int = 5,
-    keep: list[str] | None = None,
 ) -> DataFrame:
-    """Fit one tree per ``key`` on the rows where ``fit_flag`` is true and score every row.
+    """Trees of each ``key``, ready to save: for each of the ``cutoffs`` one fitted on the rows whose date ``known`` is not after it.
 
-    Returns ``keep`` columns plus ``p_up`` (share of label 1 among the fitting rows
-    in the row's leaf) and ``prediction`` (1 when ``p_up`` > 0.5).
+    Without ``cutoffs`` a series has one model, fitted on all rows where ``known`` is not null, and the last of those
+    dates is its cut-off.  A series without rows to fit on has no model.
     """
-    keep = keep or [key, "trade_date"]
-    cols = list(dict.fromkeys([*keep, key, fit_flag, label, *features]))
-    schema_fields = [f for f in rows.select(*keep).schema.fields]
-    from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
-
-    out_schema = StructType(schema_fields + [StructField("p_up", DoubleType()), StructField("prediction", IntegerType())])
-
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[features].to_numpy(dtype=float)
-        train = pdf[fit_flag].to_numpy(dtype=bool)
-        y = pdf[label].to_numpy()
-        ytr = y[train].astype(float)
-        nodes = fit_tree(x[train], ytr, max_depth)
-        res = pdf[keep].copy()
-        if nodes:
-            p_up = apply_tree(nodes, x)
-            res["p_up"] = p_up
-            res["prediction"] = (p_up > 0.5).astype("int32")
-        else:
-            res["p_up"] = pd.Series([None] * len(pdf), dtype="object")
-            res["prediction"] = pd.array([None] * len(pdf), dtype="Int32")
-        return res
-
-    return rows.select(*cols).groupBy(key).applyInPandas(per_group, out_schema)
-
-
-def fitted_models(
-    rows: DataFrame, features: list[str], fit_flag: str = "is_train", label: str = "label", key: str = "ticker", max_depth: int = 5
-) -> DataFrame:
-    """One row per ``key`` with its fitted tree as JSON (features named), for saving."""
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-    schema = StructType(
-        [StructField(key, StringType()), StructField("train_rows", LongType()), StructField("tree_json", StringType())]
-    )
-
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        train = pdf[fit_flag].to_numpy(dtype=bool)
-        x = pdf[features].to_numpy(dtype=float)[train]
-        y = pdf[label].to_numpy()[train].astype(float)
-        nodes = fit_tree(x, y, max_depth)
-        for node in nodes:
-            if "feature" in node:
-                node["feature"] = features[node["feature"]]
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "train_rows": [int(train.sum())], "tree_json": [json.dumps(nodes)]})
-
-    return rows.select(key, fit_flag, label, *features).groupBy(key).applyInPandas(per_group, schema)
+    schema = MODEL_SCHEMA.format(key=key)
+    columns = [name.split()[0] for name in schema.split(", ")]
+
+    def per_group(names: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        # Rows in the order of their dates, so that equal input gives equal trees however it arrives.
+        pdf = pdf[pdf[known].notna()].sort_values(known, kind="stable")
+        x, y, dates = pdf[features].to_numpy(dtype=float), pdf[label].to_numpy(dtype=float), pdf[known].to_numpy()
+        found = []
+        for cutoff in cutoffs or list(dates[-1:]):
+            fitting = dates <= cutoff
+            if fitting.any():
+                nodes = fit_tree(x[fitting], y[fitting], max_depth)
+                named = [node | {"feature": features[node["feature"]]} if "feature" in node else node for node in nodes]
+                found.append((names[0], cutoff, int(fitting.sum()), int(y[fitting].sum()), json.dumps(named)))
+        return pd.DataFrame(found, columns=columns)
+
+    return rows.select(key, known, label, *features).groupBy(key).applyInPandas(per_group, schema)
+
+
+def score_rows(models: DataFrame, rows: DataFrame, features: list[str], keep: list[str], key: str = "ticker") -> DataFrame:
+    """``keep`` columns of ``rows`` with ``p_up`` and ``prediction`` of the saved model for their ``key`` and ``cutoff``.
+
+    ``p_up`` is the share of label 1 among the fitted rows in the row's leaf, and ``prediction`` is 1 above a half.
+    Both are null for rows without a model.  Nothing is fitted.
+    """
+    schema = StructType([*rows.select(*keep).schema.fields, StructField("p_up", DoubleType()), StructField("prediction", IntegerType())])
+
+    def per_group(trees: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
+        p_up = np.full(len(pdf), np.nan)
+        for cutoff, tree in zip(trees["cutoff"], trees["tree_json"]):
+            mine = (pdf["cutoff"] == cutoff).to_numpy()
+            nodes = [node | {"feature": features.index(node["feature"])} if "feature" in node else node for node in json.loads(tree)]
+            p_up[mine] = apply_tree(nodes, pdf.loc[mine, features].to_numpy(dtype=float))
+        scored, unknown = pdf[keep].copy(), np.isnan(p_up)
+        scored["p_up"] = pd.array(np.where(unknown, 0.0, p_up), dtype="Float64")
+        scored["prediction"] = pd.array(np.where(p_up > 0.5, 1, 0), dtype="Int32")
+        scored.loc[unknown, ["p_up", "prediction"]] = pd.NA
+        return scored
+
+    needed = list(dict.fromkeys([*keep, key, "cutoff", *features]))
+    return models.select(key, "cutoff", "tree_json").groupBy(key).cogroup(rows.select(*needed).groupBy(key)).applyInPandas(per_group, schema)

@@ -13,6 +13,7 @@ from marketlake.sources.tables import (
     INDEX_CATALOG,
     LANDED_FILES,
     LOAD_AUDIT,
+    LOADED_FILES,
     PROCESSED_FILES,
     read_table,
 )
@@ -71,6 +72,22 @@ def index_portfolio_load(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def index_rebalance_history(spark: SparkSession, base: str) -> DataFrame:
+    """Constituents that entered, left or changed weight from one landed portfolio file of an index to the next."""
+    files = _tagged(spark, base).filter((F.col("length") > 0) & F.col("name").endswith(".csv"))
+    return PF.portfolio_changes(files.select("path", "index_code", "modification_time"), PF.constituents(PF.file_lines(files)))
+
+
+def changed_file_reload(spark: SparkSession, base: str) -> DataFrame:
+    """Landed files that are new, failed before or changed since their last load, each with the reason."""
+    return A.files_to_load(read_table(spark, base, LANDED_FILES), read_table(spark, base, LOADED_FILES))
+
+
+def audit_contract_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Audit records whose status or failure point breaks the rules that a restart relies on."""
+    return A.contract_violations(read_table(spark, base, LOAD_AUDIT))
+
+
 def index_portfolio_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Lines of landed portfolio files that do not parse as constituent rows."""
     files = _files(spark, base).filter(F.col("path").endswith(".csv") & (F.col("length") > 0))
@@ -265,3 +282,32 @@ SELECT pipeline, run_id, min(ts) AS started, max(ts) AS ended, date_diff('micros
   coalesce(sum(CASE WHEN good AND regexp_full_match(written, '[0-9]{1,18}') THEN TRY_CAST(written AS BIGINT) END), 0)::BIGINT AS rows_written,
   coalesce(list_sort(list(DISTINCT failure_point) FILTER (WHERE bad AND failure_point IS NOT NULL)), []) AS failure_points
 FROM s GROUP BY pipeline, run_id"""
+
+CHANGED_FILE_RELOAD_SQL = """WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY loaded_at DESC) AS rn FROM loaded_files) t WHERE rn = 1),
+j AS (SELECT l.path, CASE WHEN r.path IS NULL THEN 'new' WHEN r.status IS DISTINCT FROM 'successful' THEN 'not_successful'
+    WHEN l.modification_time <> r.modification_time OR l.length <> r.length THEN 'changed' END AS reason,
+  l.modification_time, l.length, r.modification_time AS previous_time, r.length AS previous_length, r.loaded_at
+  FROM landed_files l LEFT JOIN r ON r.path = l.path)
+SELECT * FROM j WHERE reason IS NOT NULL"""
+
+AUDIT_CONTRACT_VIOLATIONS_SQL = f"""WITH b AS (
+  SELECT *, 'status' AS rule, status AS value FROM load_audit WHERE status IS NULL OR status NOT IN {A.STATUSES}
+  UNION ALL SELECT *, 'failure_point', failure_point FROM load_audit WHERE failure_point NOT IN {A.FAILURE_POINTS}
+  UNION ALL SELECT *, 'unexplained', status FROM load_audit WHERE status IN {A.FAILED_STATES} AND failure_point IS NULL
+  UNION ALL SELECT *, 'contradiction', failure_point FROM load_audit WHERE status = 'successful' AND failure_point IS NOT NULL)
+SELECT pipeline, stage, step, rule, value, count(*) AS records, count(DISTINCT run_id) AS runs, max(ts) AS last_ts FROM b GROUP BY ALL"""
+
+INDEX_REBALANCE_HISTORY_SQL = f"""WITH {FILES_CTES},
+lu AS (SELECT * FROM tf WHERE length > 0 AND ends_with(name, '.csv')),
+{LINES_CTES.format(src='lu')},
+{INDEX_PORTFOLIO_LOAD_SQL[INDEX_PORTFOLIO_LOAD_SQL.index("acc AS"):INDEX_PORTFOLIO_LOAD_SQL.rindex("SELECT index_code")].rstrip()},
+c AS (SELECT path, code, theoretical_qty AS qty, weight_pct AS weight FROM firsts WHERE k = 1),
+f AS (SELECT index_code, path, modification_time AS changed_at, lag(path) OVER (PARTITION BY index_code ORDER BY modification_time, path) AS previous_path
+  FROM lu WHERE path IN (SELECT path FROM c)),
+n AS (SELECT f.*, c.code, c.qty, c.weight FROM f JOIN c ON c.path = f.path WHERE previous_path IS NOT NULL),
+o AS (SELECT f.*, c.code, c.qty, c.weight FROM f JOIN c ON c.path = f.previous_path)
+SELECT index_code, path, changed_at, previous_path, code,
+  CASE WHEN o.here IS NULL THEN 'added' WHEN n.here IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  o.qty AS old_qty, n.qty AS new_qty, o.weight AS old_weight_pct, n.weight AS new_weight_pct
+FROM (SELECT *, true AS here FROM n) n FULL JOIN (SELECT *, true AS here FROM o) o USING (index_code, path, changed_at, previous_path, code)
+WHERE n.here IS NULL OR o.here IS NULL OR n.qty IS DISTINCT FROM o.qty OR n.weight IS DISTINCT FROM o.weight"""

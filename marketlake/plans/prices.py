@@ -24,7 +24,8 @@ from marketlake.functions.columns import (
 from marketlake.operators import bars as B
 from marketlake.operators import risk as R
 from marketlake.operators import series as S
-from marketlake.sources.tables import COMPANY_REGISTRY, PRICE_BARS, STATEMENT_LINES, read_table
+from marketlake.sources.delimited import wide_export_bars
+from marketlake.sources.tables import COMPANY_REGISTRY, CORPORATE_ACTIONS, LOOSE_FILES, PRICE_BARS, STATEMENT_LINES, read_table
 
 # ---------------------------------------------------------------------------
 # Shared SQL building blocks (DuckDB dialect).
@@ -86,6 +87,17 @@ def load_series(spark: SparkSession, base: str, **kw) -> DataFrame:
 # Current bars and bar tables.
 
 
+def wide_price_load(spark: SparkSession, base: str) -> DataFrame:
+    """Bars from wide vendor exports, one column per field and ticker, later exports correcting earlier ones."""
+    return wide_export_bars(read_table(spark, base, LOOSE_FILES))
+
+
+def adjusted_close_check(spark: SparkSession, base: str) -> DataFrame:
+    """Every bar's adjusted close beside one rebuilt from the announced payouts, with those that don't fit flagged."""
+    bars = load_current(spark, base, columns=["close", "adj_close"])
+    return B.check_adjusted_closes(bars, read_table(spark, base, CORPORATE_ACTIONS))
+
+
 def current_bars(spark: SparkSession, base: str) -> DataFrame:
     """One current bar per ticker and date, with delivery and correction counts."""
     return load_current(spark, base, with_counts=True)
@@ -544,3 +556,17 @@ RISK_RETURN_PROFILE_SQL = f"""WITH {SERIES_CTES},
 p AS (SELECT ticker, count(ret) AS n, avg(ret) AS mean_ret, stddev_samp(ret) AS sd_ret FROM ser
       GROUP BY ticker HAVING count(ret) >= 2)
 SELECT *, avg(mean_ret) OVER () AS avg_mean, avg(sd_ret) OVER () AS avg_sd FROM p"""
+
+ADJUSTED_CLOSE_CHECK_SQL = f"""WITH {CURRENT_BARS_CTE},
+s AS (SELECT ticker, trade_date, close, adj_close FROM cur WHERE {sql_usable('close')} AND close > 0),
+a AS (SELECT ticker, ex_date, sum(CASE WHEN {sql_usable('amount')} THEN amount ELSE 0 END) AS amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY ticker, ex_date, kind ORDER BY received_at DESC) AS rn FROM corporate_actions
+    WHERE kind IN ('dividend', 'interest_on_equity')) t WHERE rn = 1 GROUP BY ALL),
+b AS (SELECT a.ticker, a.ex_date, max(s.trade_date) AS before FROM a JOIN s ON s.ticker = a.ticker AND s.trade_date < a.ex_date
+  WHERE a.ex_date <= (SELECT max(trade_date) FROM s l WHERE l.ticker = a.ticker) GROUP BY ALL),
+f AS (SELECT b.ticker, b.before, product(1 - a.amount / s.close) AS factor FROM b JOIN a ON a.ticker = b.ticker AND a.ex_date = b.ex_date
+  JOIN s ON s.ticker = b.ticker AND s.trade_date = b.before GROUP BY ALL),
+r AS (SELECT s.*, s.close * product(coalesce(f.factor, 1)) OVER (PARTITION BY s.ticker ORDER BY trade_date DESC) AS rebuilt
+  FROM s LEFT JOIN f ON f.ticker = s.ticker AND f.before = s.trade_date),
+q AS (SELECT *, CASE WHEN {sql_usable('adj_close')} AND rebuilt <> 0 THEN adj_close / rebuilt END AS ratio FROM r)
+SELECT *, CASE WHEN NOT ({sql_usable('adj_close')}) THEN 'missing' WHEN ratio BETWEEN 0.995 AND 1.005 THEN 'ok' ELSE 'off' END AS status FROM q"""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marketlake.operators import audit as A
 from marketlake.operators import statements as ST
 from marketlake.sources import archives as AR
-from marketlake.sources.tables import COMPANY_REGISTRY, LANDED_FILES, LOAD_AUDIT, PROCESSED_FILES, STATEMENT_LINES, read_table
+from marketlake.sources import delimited as D
+from marketlake.sources.tables import COMPANY_REGISTRY, LANDED_FILES, LOAD_AUDIT, LOOSE_FILES, PROCESSED_FILES, STATEMENT_LINES, read_table
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -60,6 +61,16 @@ def statement_amount_pivot(spark: SparkSession, base: str) -> DataFrame:
     return ST.latest_filing_amounts(taken.where(current))
 
 
+def statement_quarter_amounts(spark: SparkSession, base: str) -> DataFrame:
+    """Single-quarter amounts of flow statements, each beside the same quarter a year before."""
+    return ST.quarter_amounts(statement_amount_pivot(spark, base))
+
+
+def statement_csv_consolidation(spark: SparkSession, base: str) -> DataFrame:
+    """Typed lines of loose statement CSV files, whatever columns each has."""
+    return D.statement_rows(read_table(spark, base, LOOSE_FILES))
+
+
 def statement_delivery_changes(spark: SparkSession, base: str) -> DataFrame:
     """Reported figures that a new delivery of a statement file added, removed or changed."""
     return ST.delivery_changes(ST.consolidate(_lines(spark, base)))
@@ -219,8 +230,20 @@ r AS (SELECT *, row_number() OVER (PARTITION BY ticker, statement, cd_conta, dt_
   ORDER BY dt_ini_exerc NULLS LAST, source_file, line_no) AS rn FROM m WHERE v = filed)
 SELECT ticker, statement, cd_conta, dt_refer, versao, escala_moeda, amount FROM r WHERE rn = 1"""
 
+STATEMENT_QUARTER_AMOUNTS_SQL = f"""WITH p AS ({STATEMENT_AMOUNT_PIVOT_SQL}),
+y AS (SELECT ticker, statement, cd_conta, dt_refer, CAST(amount AS DECIMAL(38,10)) * CASE escala_moeda WHEN 'MIL' THEN 1000 WHEN 'UNIDADE' THEN 1 END AS ytd
+  FROM p WHERE statement NOT LIKE 'BPA%' AND statement NOT LIKE 'BPP%' AND strftime(dt_refer, '%m-%d') IN ('03-31', '06-30', '09-30')),
+q AS (SELECT y.*, CASE WHEN month(y.dt_refer) = 3 THEN y.ytd ELSE y.ytd - b.ytd END AS quarter
+  FROM y LEFT JOIN y b ON b.ticker = y.ticker AND b.statement = y.statement AND b.cd_conta = y.cd_conta
+    AND year(b.dt_refer) = year(y.dt_refer) AND month(b.dt_refer) = month(y.dt_refer) - 3)
+SELECT q.ticker, q.statement, q.cd_conta, q.dt_refer, q.ytd AS ytd_amount, q.quarter AS quarter_amount, b.quarter AS year_before
+FROM q LEFT JOIN q b ON b.ticker = q.ticker AND b.statement = q.statement AND b.cd_conta = q.cd_conta
+  AND year(b.dt_refer) = year(q.dt_refer) - 1 AND month(b.dt_refer) = month(q.dt_refer)"""
+
+ALL_CONSOLIDATED_CTES = CONSOLIDATED_CTES.replace("FROM l)", "FROM statement_lines)")
+
 _FACT = ", ".join(ST.FACT)
-STATEMENT_DELIVERY_CHANGES_SQL = f"""WITH {CONSOLIDATED_CTES.replace("FROM l)", "FROM statement_lines)")},
+STATEMENT_DELIVERY_CHANGES_SQL = f"""WITH {ALL_CONSOLIDATED_CTES},
 d AS (SELECT *, lag(delivered_at) OVER (PARTITION BY source_file ORDER BY delivered_at) AS previous_at
   FROM (SELECT DISTINCT source_file, delivered_at FROM c) t),
 a AS (SELECT source_file, delivered_at, {_FACT}, list_sort(list(amount), 'ASC', 'NULLS FIRST') AS amounts FROM c GROUP BY ALL),

@@ -13,6 +13,7 @@ from marketlake.operators import evaluation as EV
 from marketlake.operators import trees as T
 from marketlake.operators import volatility as V
 from marketlake.plans.prices import SERIES_CTES, _roll_sql, load_series
+from marketlake.session import cut_lineage
 from marketlake.sources.tables import HOLIDAYS, read_table
 
 CORRELATED_FEATURES = ("sd", "f1", "f4", "f5", "f6")
@@ -127,18 +128,31 @@ def rule_prediction_status(spark: SparkSession, base: str, last_n: int = 42) ->
     )
 
 
-def _model_rows(spark: SparkSession, base: str) -> DataFrame:
-    frame = _frame(spark, base)
-    complete = F.col("label").isNotNull()
+def _with_features(frame: DataFrame) -> DataFrame:
+    complete = F.lit(True)
     for f in MODEL_FEATURES:
         complete = complete & F.col(f).isNotNull()
     return frame.filter(complete)
 
 
-def volatility_direction_model(spark: SparkSession, base: str) -> DataFrame:
-    """One depth-5 Gini tree per series fitted on the first half of its rows; every row scored."""
-    rows = V.with_time_split(_model_rows(spark, base)).withColumn("is_train", F.col("split") == "train")
-    scored = T.fit_and_score(rows, MODEL_FEATURES, keep=["ticker", "trade_date", "split", "label"])
+def _model_rows(spark: SparkSession, base: str) -> DataFrame:
+    return _with_features(_frame(spark, base)).filter(F.col("label").isNotNull())
+
+
+def _saved_models(models: DataFrame, models_path: str | None) -> DataFrame:
+    """``models`` as written to the new folder ``models_path``, or else to the shared folder."""
+    if not models_path:
+        return cut_lineage(models)
+    models.write.parquet(models_path)
+    return models.sparkSession.read.schema(models.schema).parquet(models_path)
+
+
+def volatility_direction_model(spark: SparkSession, base: str, models_path: str | None = None) -> DataFrame:
+    """One depth-5 Gini tree per series fitted on the first half of its rows and saved; every row scored with it."""
+    rows = V.with_time_split(_model_rows(spark, base)).withColumn("known", F.when(F.col("split") == "train", F.col("trade_date")))
+    models = _saved_models(T.fit_models(rows, MODEL_FEATURES, "known"), models_path)
+    rows = rows.withColumn("cutoff", F.max("known").over(Window.partitionBy("ticker")))
+    scored = T.score_rows(models, rows, MODEL_FEATURES, keep=["ticker", "trade_date", "split", "label"])
     return scored.select("ticker", "trade_date", "split", "label", "prediction", "p_up")
 
 
@@ -153,25 +167,18 @@ def volatility_classification_report(spark: SparkSession, base: str) -> DataFram
     return EV.class_measures(volatility_direction_model(spark, base), ["ticker", "split"])
 
 
-def volatility_direction_models(spark: SparkSession, base: str) -> DataFrame:
-    """The fitted per-series trees as JSON, one row per ticker, ready to save."""
-    rows = V.with_time_split(_model_rows(spark, base)).withColumn("is_train", F.col("split") == "train")
-    return T.fitted_models(rows, MODEL_FEATURES)
+def save_direction_models(spark: SparkSession, base: str, models_path: str | None = None, cutoff: dt.date = SCORING_CUTOFF) -> DataFrame:
+    """Fit one tree per series on its labelled rows up to ``cutoff``, for later rows to be scored with."""
+    known = F.when(F.col("trade_date") <= F.lit(cutoff), F.col("trade_date"))
+    return _saved_models(T.fit_models(_model_rows(spark, base).withColumn("known", known), MODEL_FEATURES, "known", [cutoff]), models_path)
 
 
-def volatility_forecast_scoring(spark: SparkSession, base: str, cutoff: dt.date = SCORING_CUTOFF) -> DataFrame:
-    """Rows after ``cutoff`` scored by per-series trees fitted on the rows up to it."""
-    frame = V.with_target_date(_frame(spark, base), _holidays(spark, base))
-    features_ok = F.lit(True)
-    for f in MODEL_FEATURES:
-        features_ok = features_ok & F.col(f).isNotNull()
-    before = F.col("trade_date") <= F.lit(cutoff)
-    train = before & features_ok & F.col("label").isNotNull()
-    score = ~before & features_ok
-    rows = frame.filter(train | score).withColumn("is_train", train)
-    scored = T.fit_and_score(
-        rows, MODEL_FEATURES, keep=["ticker", "trade_date", "target_date", "label", "is_train"]
-    ).filter(~F.col("is_train"))
+def volatility_forecast_scoring(spark: SparkSession, base: str, models: DataFrame | None = None, cutoff: dt.date = SCORING_CUTOFF) -> DataFrame:
+    """Rows after ``cutoff`` scored with the saved ``models`` of that date; without them, they are fitted and saved first."""
+    models = save_direction_models(spark, base, cutoff=cutoff) if models is None else models
+    rows = _with_features(V.with_target_date(_frame(spark, base), _holidays(spark, base)).filter(F.col("trade_date") > F.lit(cutoff)))
+    keep = ["ticker", "trade_date", "target_date", "label"]
+    scored = T.score_rows(models, rows.withColumn("cutoff", F.lit(cutoff)), MODEL_FEATURES, keep)
     status = (
         F.when(F.col("label").isNull(), F.lit("pending"))
         .when(F.col("prediction") == F.col("label"), F.lit("hit"))
@@ -193,6 +200,46 @@ def volatility_forecast_scoring(spark: SparkSession, base: str, cutoff: dt.date
     )
 
 
+WALK_FORWARD_YEARS = tuple(range(2014, 2025))
+
+
+def _known_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Rows for models, each with the ``target_date`` on which its label is known."""
+    dated = V.with_target_date(_frame(spark, base), _holidays(spark, base))
+    return _with_features(dated).filter(F.col("label").isNotNull())
+
+
+def save_yearly_models(
+    spark: SparkSession, base: str, models_path: str | None = None, years: tuple[int, ...] = WALK_FORWARD_YEARS
+) -> DataFrame:
+    """Fit one tree per series at the end of each year, on the labels known by then."""
+    ends = [dt.date(year, 12, 31) for year in years]
+    return _saved_models(T.fit_models(_known_rows(spark, base), MODEL_FEATURES, "target_date", ends), models_path)
+
+
+def volatility_walk_forward(spark: SparkSession, base: str, models: DataFrame | None = None) -> DataFrame:
+    """Accuracy of each year-end's saved model in the year after it, beside always calling the label that was more frequent before.
+
+    ``models`` are those of :func:`save_yearly_models`, fitted and saved first if not given.  Where both labels were
+    equally frequent, the comparison calls 0.
+    """
+    models = save_yearly_models(spark, base) if models is None else models
+    rows = _known_rows(spark, base).withColumn("cutoff", F.make_date(F.year("trade_date") - 1, F.lit(12), F.lit(31)))
+    scored = T.score_rows(models, rows, MODEL_FEATURES, keep=["ticker", "cutoff", "label"]).where(F.col("prediction").isNotNull())
+    years = scored.groupBy("ticker", "cutoff").agg(
+        F.count(F.lit(1)).alias("scored_rows"), F.count_if(F.col("prediction") == F.col("label")).alias("_right"), F.count_if(F.col("label") == 1).alias("_rises")
+    )
+    same = F.when(2 * F.col("train_rises") > F.col("train_rows"), F.col("_rises")).otherwise(F.col("scored_rows") - F.col("_rises"))
+    return models.drop("tree_json").join(years, ["ticker", "cutoff"]).select(
+        "ticker",
+        "cutoff",
+        "train_rows",
+        "scored_rows",
+        (F.col("_right") / F.col("scored_rows")).alias("accuracy"),
+        (same / F.col("scored_rows")).alias("base_accuracy"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the deterministic results.
 

@@ -1,20 +1,19 @@
 """Statement archives: expand landed ZIP files into member lines, then bind columns by header name.
 
-ZIP archives are not splittable, so each archive is read by one task with
-Python's ``zipfile`` inside ``mapInPandas``; lines are yielded in bounded
-batches so a large member never becomes one huge Arrow batch.  Binding columns
-by header name happens afterwards in Spark, by a join of each member's lines
-with its header.
+An archive is only cut into its members where it is read; their compressed bytes are dealt over the tasks,
+which unpack them piece by piece, so neither an archive nor a member is ever held unpacked.  Binding columns
+by header name happens afterwards in Spark, by a join of each member's lines with its header.
 """
 
 from __future__ import annotations
 
 import io
-import re
+import struct
 import zipfile
 import zlib
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -39,52 +38,98 @@ STATEMENT_FIELDS = (
 )
 
 _BATCH_LINES = 50_000
-_LINE_BREAK = re.compile(r"\r?\n")
-
-
-def _member_lines(path: str, member: str, data: bytes):
-    text = data.decode("iso-8859-1")
-    if text.endswith("\n"):
-        text = text[:-2] if text.endswith("\r\n") else text[:-1]
-    if not text and not data:
-        return
-    lines = _LINE_BREAK.split(text)
-    for start in range(0, len(lines), _BATCH_LINES):
-        chunk = lines[start : start + _BATCH_LINES]
-        yield pd.DataFrame(
-            {
-                "path": path,
-                "member": member,
-                "line_no": range(start + 1, start + 1 + len(chunk)),
-                "line": chunk,
-                "status": "ok",
-            }
-        )
-
-
-def _unpack_batches(batches):
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
+_PIECE_BYTES = 1 << 20
+#: What ``zipfile`` and ``zlib`` raise for archives they cannot read.
+_UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, struct.error, OSError, EOFError, ValueError, KeyError, RuntimeError)
+
+
+def _members(content: bytes) -> Iterator[tuple[str, int, int, bytes]]:
+    """Name, compression method, checksum and compressed bytes of each ``.csv`` member."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for info in archive.infolist():
+            if info.filename.endswith(".csv"):
+                archive.open(info).close()  # compares the member's own header with the directory
+                name_size, extra_size = struct.unpack_from("<HH", content, info.header_offset + 26)
+                begin = info.header_offset + 30 + name_size + extra_size
+                yield info.filename, info.compress_type, info.CRC, content[begin : begin + info.compress_size]
+
+
+def _pieces(method: int, data: bytes) -> Iterator[bytes]:
+    """The unpacked bytes of a member, a piece at a time."""
+    if method == zipfile.ZIP_STORED:
+        yield data
+    elif method == zipfile.ZIP_DEFLATED:
+        unpack = zlib.decompressobj(-zlib.MAX_WBITS)
+        while data:
+            yield unpack.decompress(data, _PIECE_BYTES)
+            data = unpack.unconsumed_tail
+        yield unpack.flush()
+        if not unpack.eof:
+            raise EOFError("the member ends early")
+    else:
+        raise NotImplementedError(f"compression method {method}")
+
+
+def _is_intact(method: int, checksum: int, data: bytes) -> bool:
+    found = 0
+    try:
+        for piece in _pieces(method, data):
+            found = zlib.crc32(piece, found)
+    except _UNREADABLE:
+        return False
+    return found == checksum
+
+
+def _lines(method: int, data: bytes) -> Iterator[list[str]]:
+    """Lines of a member without their LF or CRLF, in batches; a final line break adds none."""
+    batch, rest = [], ""
+    for piece in _pieces(method, data):
+        *lines, rest = (rest + piece.decode("iso-8859-1")).split("\n")
+        batch += [line[:-1] if line.endswith("\r") else line for line in lines]
+        if len(batch) >= _BATCH_LINES:
+            yield batch
+            batch = []
+    yield [*batch, rest] if rest else batch
+
+
+def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"path": pa.string(), "member": pa.string(), "method": pa.int32(), "checksum": pa.int64(), "data": pa.binary()})
+    for batch in batches:
+        for path, content in zip(*(column.to_pylist() for column in batch.columns)):
             try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    members = [m for m in zf.infolist() if m.filename.endswith(".csv")]
-                    payloads = [(m.filename, zf.read(m)) for m in members]
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, KeyError, RuntimeError, zlib.error):
-                yield pd.DataFrame({"path": [path], "member": [None], "line_no": [None], "line": [None], "status": ["failed"]}).astype(
-                    {"line_no": "Int64"}
-                )
-                continue
-            for name, data in payloads:
-                if len(data) == 0:
-                    continue
-                yield from _member_lines(path, name, data)
+                found = [(path, *member) for member in _members(content)]
+            except _UNREADABLE:
+                found = [(path, None, None, None, None)]
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
+
+
+def _check_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bad = [r["path"] for r in batch.to_pylist() if r["member"] is None or not _is_intact(r["method"], r["checksum"], r["data"])]
+        yield pa.RecordBatch.from_pydict({"path": pa.array(bad, pa.string())})
+
+
+def _unpack_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for r in batch.to_pylist():
+            number = 1
+            for lines in _lines(r["method"], r["data"]):
+                same = [pa.array([r[name]] * len(lines), pa.string()) for name in ("path", "member")]
+                numbers = pa.array(range(number, number + len(lines)), pa.int64())
+                columns = [*same, numbers, pa.array(lines, pa.string()), pa.array(["ok"] * len(lines), pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=UNPACKED_SCHEMA.names)
+                number += len(lines)
 
 
 def unpack_archives(landed: DataFrame) -> DataFrame:
-    """One row per line of each ``.csv`` member of each ``.zip`` landed file; an unreadable
-    archive yields a single ``failed`` row with no member."""
+    """One row per line of each ``.csv`` member of each ``.zip`` landed file; an archive that cannot be read
+    in full yields a single ``failed`` row with no member."""
     archives = landed.filter(F.col("path").endswith(".zip")).select("path", "content")
-    return archives.mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
+    members = archives.mapInArrow(_list_members, "path string, member string, method int, checksum long, data binary").repartition("path", "member")
+    failed = members.mapInArrow(_check_members, "path string").distinct()
+    lines = members.join(failed, "path", "left_anti").mapInArrow(_unpack_members, UNPACKED_SCHEMA)
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in UNPACKED_SCHEMA.fields[1:4]]
+    return lines.unionByName(failed.select("path", *nothing, F.lit("failed").alias("status")))
 
 
 def bind_statement_members(unpacked: DataFrame, fields=STATEMENT_FIELDS) -> tuple[DataFrame, DataFrame]:

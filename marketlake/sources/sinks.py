@@ -1,8 +1,8 @@
 """Writers: the load jobs that persist results, quarantine bad input and append audit records.
 
-All writes are Parquet.  Partitioned tables are replaced partition by partition
-with dynamic partition overwrite, so a run touches only what it loaded; audit
-records are appended last, after the data they describe is committed.
+Results and their quarantine tables are replaced part by part (see ``loads``): a run replaces all that it
+covers, also where it now has no rows, and nothing else.  Audit records are appended last, after the data they
+describe is committed.  ``delimited.write_csv`` turns any of the tables into CSV files.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ from marketlake.operators import statements as ST
 from marketlake.operators.bars import current_bars
 from marketlake.session import cut_lineage
 from marketlake.sources import archives as AR
+from marketlake.sources.loads import covered_parts, read_parts, replace_parts, table_exists
 from marketlake.sources.tables import (
     COMPANY_REGISTRY,
     INDEX_CATALOG,
     LANDED_FILES,
     LOAD_AUDIT,
+    LOADED_FILES,
     PRICE_BARS,
     PROCESSED_FILES,
     STATEMENT_LINES,
@@ -55,32 +57,31 @@ def load_index_portfolios(
 ) -> dict[str, DataFrame]:
     """Validate, parse and write the latest portfolio file of each index.
 
-    Writes ``constituents`` (partitioned by index_code, replacing only the loaded
-    indices), ``rejects`` and ``coverage``, then appends one audit record per
-    loaded file and per file that failed validation to ``load_audit``.
+    Replaces the loaded indices in the tables ``constituents`` and ``rejects``, writes ``coverage``, then appends one
+    audit record per loaded file and per file that failed validation to ``load_audit``.
     """
     files = PF.portfolio_files(read_table(spark, base, LANDED_FILES))
     catalog = read_table(spark, base, INDEX_CATALOG)
-    checks = PF.validate_files(files, catalog)
+    checks = cut_lineage(PF.validate_files(files, catalog))
     valid = files.join(checks.filter(F.col("status") == "valid").select("path"), "path", "left_semi")
     tags = PF.tag_files(valid, catalog)
     tagged = valid.join(tags, "path")
     usable = tagged.filter((F.col("length") > 0) & F.col("name").endswith(".csv"))
     latest = usable.groupBy("index_code").agg(F.max_by("path", F.struct("modification_time", "path")).alias("path"))
-    chosen = usable.join(latest, ["index_code", "path"])
-    lines = PF.file_lines(chosen).cache()
+    chosen = cut_lineage(usable.join(latest, ["index_code", "path"]).select("index_code", "path", "name", "content"))
+    lines = PF.file_lines(chosen)
     rows = PF.constituents(lines).join(chosen.select("path", "index_code"), "path").select(
         "index_code", "code", "name", "share_type", "theoretical_qty", "weight_pct", F.col("path").alias("source_path")
     )
-    write_partitions(rows, f"{out_root}/constituents", ["index_code"])
+    replace_parts(rows, chosen, f"{out_root}/constituents", ["index_code"], ts)
     rejected = PF.rejects(lines).join(chosen.select("path", "index_code"), "path")
-    write_partitions(rejected, f"{out_root}/rejects", ["index_code"])
-    written = spark.read.parquet(f"{out_root}/constituents").select("index_code").distinct()
-    processed = written.select(F.concat(F.lit(PF.PROCESSED_PREFIX), "index_code", F.lit(".csv")).alias("path"))
+    replace_parts(rejected, chosen, f"{out_root}/rejects", ["index_code"], ts)
+    constituents = read_parts(spark, f"{out_root}/constituents", rows.schema)
+    processed = constituents.select(F.concat(F.lit(PF.PROCESSED_PREFIX), "index_code", F.lit(".csv")).alias("path")).distinct()
     all_processed = read_table(spark, base, PROCESSED_FILES).select("path").unionByName(processed)
     PF.coverage(catalog, tagged, all_processed).write.mode("overwrite").parquet(f"{out_root}/coverage")
-    counts = rows.groupBy("source_path").agg(F.count(F.lit(1)).alias("_rows"))
-    results = chosen.join(counts.withColumnRenamed("source_path", "path"), "path", "left").select(
+    counts = constituents.groupBy(F.col("source_path").alias("path")).agg(F.count(F.lit(1)).alias("_rows"))
+    results = chosen.join(counts, "path", "left").select(
         F.col("index_code").alias("key"),
         F.lit("successful").alias("status"),
         F.lit(None).cast("string").alias("failure_point"),
@@ -98,21 +99,20 @@ def load_index_portfolios(
     )
     results = results.unionByName(failed)
     append_audit(A.audit_records(spark, results, "index_portfolios", "processed", "transform_1", run_id, ts, "B3"), f"{out_root}/load_audit")
-    lines.unpersist()
     return {
         "checks": checks,
-        "constituents": spark.read.parquet(f"{out_root}/constituents"),
-        "rejects": spark.read.schema(rejected.schema).parquet(f"{out_root}/rejects"),
+        "constituents": constituents,
+        "rejects": read_parts(spark, f"{out_root}/rejects", rejected.schema),
     }
 
 
 def write_consolidated_statements(
     spark: SparkSession, base: str, out_root: str, run_id: str, ts: dt.datetime
 ) -> DataFrame:
-    """Consolidate statement lines into ``statements`` partitioned by (statement, year).
+    """Consolidate statement lines into the table ``statements``, replaced by statement and year.
 
     The two newest years are replaced; older ones are written if they failed before or the table lacks
-    them.  Lines that fail parsing go to ``quarantine``, partitioned alike, so a rerun replaces them too;
+    them.  Lines that fail parsing go to ``quarantine``, replaced alike, so a corrected file leaves none behind;
     one audit record per statement is appended.
     """
     raw = read_table(spark, base, STATEMENT_LINES)
@@ -120,17 +120,17 @@ def write_consolidated_statements(
         F.regexp_extract("key", r"^itr_cia_aberta_(\d{4})\.zip$", 1).try_cast("int").alias("year"), "last_status"
     ).filter(F.col("year").isNotNull())
     actions = ST.year_actions(raw, audit_state)
-    table = spark._jvm.org.apache.hadoop.fs.Path(f"{out_root}/statements")
-    if table.getFileSystem(spark._jsc.hadoopConfiguration()).exists(table):
-        there = spark.read.parquet(f"{out_root}/statements").select("statement", "year").distinct().withColumn("_there", F.lit(True))
+    if table_exists(spark, f"{out_root}/statements/covered"):
+        there = covered_parts(spark, f"{out_root}/statements").select("statement", "year", F.lit(True).alias("_there"))
         actions = actions.join(there, ["statement", "year"], "left")
     else:
         actions = actions.withColumn("_there", F.lit(None).cast("boolean"))
     actions = cut_lineage(actions.filter(F.col("action").isin("replace", "load") | F.col("_there").isNull()))
     latest = ST.latest_deliveries(raw)
     todo = latest.join(F.broadcast(actions.select("statement", "year")), ["statement", "year"], "left_semi")
-    write_partitions(ST.consolidate(todo), f"{out_root}/statements", ["statement", "year"])
-    write_partitions(ST.line_problems(todo), f"{out_root}/quarantine", ["statement", "year"])
+    written = ST.consolidate(todo)
+    replace_parts(written, actions, f"{out_root}/statements", ["statement", "year"], ts)
+    replace_parts(ST.line_problems(todo), actions, f"{out_root}/quarantine", ["statement", "year"], ts)
     per_statement = todo.groupBy("statement").agg(F.count(F.lit(1)).alias("_rows"))
     results = per_statement.select(
         F.concat(F.lit("itr_cia_aberta_"), "statement").alias("key"),
@@ -142,7 +142,45 @@ def write_consolidated_statements(
         A.audit_records(spark, results, "quarterly_statements", "processed", "transform_1", run_id, ts, "CVM"),
         f"{out_root}/load_audit",
     )
-    return spark.read.parquet(f"{out_root}/statements")
+    return read_parts(spark, f"{out_root}/statements", written.schema)
+
+
+LOADED_SCHEMA = "path string, run_id string, loaded_at timestamp, modification_time timestamp, length bigint, status string"
+
+
+def files_to_load(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Landed files that are new, failed before or changed since their last load, by the records of ``base`` and ``out_root``."""
+    records = read_table(spark, base, LOADED_FILES).select([name.split()[0] for name in LOADED_SCHEMA.split(", ")])
+    if out_root and table_exists(spark, f"{out_root}/loaded_files"):
+        records = records.unionByName(spark.read.schema(LOADED_SCHEMA).parquet(f"{out_root}/loaded_files"))
+    return A.files_to_load(read_table(spark, base, LANDED_FILES), records)
+
+
+def load_changed_files(spark: SparkSession, base: str, out_root: str, run_id: str, ts: dt.datetime) -> dict[str, DataFrame]:
+    """Load the landed files that need it, each replacing all rows and rejects of its earlier load.
+
+    Portfolio files go to ``portfolio_rows`` and ``portfolio_rejects``, statement archives to ``archive_rows`` and
+    ``archive_rejects``.  An archive that cannot be read has one reject without a line.  Each file's time and length
+    as read are then recorded in ``loaded_files``, so that a later run loads it only if it changes.
+    """
+    todo = cut_lineage(files_to_load(spark, base, out_root).select("path", "modification_time", "length", "reason"))
+    files = read_table(spark, base, LANDED_FILES).join(todo.select("path", "modification_time", "length"), ["path", "modification_time", "length"], "left_semi")
+    portfolio = F.col("path").startswith(PF.PORTFOLIO_PREFIX) & F.col("path").endswith(".csv")
+    lines = PF.file_lines(files.where(portfolio))
+    unpacked = cut_lineage(AR.unpack_archives(files))
+    members, rejects = AR.bind_statement_members(unpacked)
+    unread = unpacked.where(F.col("status") == "failed").select("path")
+    tables = {
+        "portfolio_rows": (PF.constituents(lines), portfolio),
+        "portfolio_rejects": (PF.rejects(lines), portfolio),
+        "archive_rows": (members, F.col("path").endswith(".zip")),
+        "archive_rejects": (rejects.unionByName(unread, allowMissingColumns=True), F.col("path").endswith(".zip")),
+    }
+    for name, (rows, kind) in tables.items():
+        replace_parts(rows, todo.where(kind), f"{out_root}/{name}", ["path"], ts, folders=False)
+    record = todo.select("path", F.lit(run_id).alias("run_id"), F.lit(ts).cast("timestamp").alias("loaded_at"), "modification_time", "length", F.lit("successful").alias("status"))
+    record.write.mode("append").parquet(f"{out_root}/loaded_files")
+    return {"loaded": todo} | {name: read_parts(spark, f"{out_root}/{name}", rows.schema) for name, (rows, _) in tables.items()}
 
 
 def write_split_by_ticker(

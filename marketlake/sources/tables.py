@@ -19,6 +19,9 @@ PROCESSED_FILES = "processed_files"
 LOAD_AUDIT = "load_audit"
 FX_RATES = "fx_rates"
 HOLIDAYS = "holidays"
+LOADED_FILES = "loaded_files"
+LOOSE_FILES = "loose_files"
+CORPORATE_ACTIONS = "corporate_actions"
 
 
 def table_path(base: str, name: str) -> str:

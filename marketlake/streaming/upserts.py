@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.operators.bars import current_bars, price_series, with_simple_return
 from marketlake.operators.series import with_rolling_volatility
-from marketlake.operators.statements import CONSOLIDATED_COLUMNS, consolidate, latest_deliveries
+from marketlake.operators.statements import CONSOLIDATED_COLUMNS, consolidate, delivery_history, latest_deliveries
 
 
 def write_batch(rows: DataFrame, table_path: str, batch_id: int) -> None:
@@ -136,6 +136,11 @@ def read_statements(spark: SparkSession, table_path: str) -> DataFrame:
     return latest_deliveries(spark.read.parquet(table_path)).select(*CONSOLIDATED_COLUMNS)
 
 
+def read_statement_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """Every version of each line that any delivery brought, with the time from which it no longer counted."""
+    return delivery_history(spark.read.parquet(table_path).select(*CONSOLIDATED_COLUMNS))
+
+
 def run_statement_stream(
     spark: SparkSession,
     source_dir: str,

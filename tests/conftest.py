@@ -19,6 +19,9 @@ TABLES = (
     "load_audit",
     "fx_rates",
     "holidays",
+    "loaded_files",
+    "loose_files",
+    "corporate_actions",
 )
 
 

@@ -155,12 +155,17 @@ def test_tree_is_exact_on_separable_data_and_ignores_test_labels(spark):
     y = (x[:, 0] > 0.3).astype(float)
     nodes = T.fit_tree(x, y, 5)
     assert (T.apply_tree(nodes, x) > 0.5).astype(float).tolist() == y.tolist()
-    rows = [("A", i, float(x[i, 0]), float(x[i, 1]), int(y[i]), i < 100) for i in range(200)]
-    df = spark.createDataFrame(rows, "ticker string, i int, a double, b double, label int, is_train boolean")
-    flipped = df.withColumn("label", F.when(F.col("is_train"), F.col("label")).otherwise(1 - F.col("label")))
-    one = {r.i: r.p_up for r in T.fit_and_score(df, ["a", "b"], keep=["ticker", "i"]).collect()}
-    two = {r.i: r.p_up for r in T.fit_and_score(flipped, ["a", "b"], keep=["ticker", "i"]).collect()}
-    assert one == two
+    day = dt.date(2024, 1, 1)
+    rows = [("A", day + dt.timedelta(i), float(x[i, 0]), float(x[i, 1]), int(y[i])) for i in range(200)]
+    cutoff = rows[99][1]
+    df = spark.createDataFrame(rows, "ticker string, trade_date date, a double, b double, label int").withColumn("cutoff", F.lit(cutoff))
+    flipped = df.withColumn("label", F.when(F.col("trade_date") <= cutoff, F.col("label")).otherwise(1 - F.col("label")))
+
+    def scores(fitted):
+        models = T.fit_models(fitted, ["a", "b"], "trade_date", [cutoff])
+        return {r.trade_date: r.p_up for r in T.score_rows(models, df, ["a", "b"], keep=["ticker", "trade_date"]).collect()}
+
+    assert scores(df) == scores(flipped)
 
 
 def test_matching_tiers_per_statement(spark):

@@ -18,6 +18,9 @@ CASES = [
     ("load_restart_plan", P.load_restart_plan, P.LOAD_RESTART_PLAN_SQL, ["index_code"]),
     ("audit_current_state", P.audit_current_state, P.AUDIT_CURRENT_STATE_SQL, ["pipeline", "stage", "step", "key"]),
     ("index_constituent_returns", P.index_constituent_returns, P.INDEX_CONSTITUENT_RETURNS_SQL, ["index_code", "trade_date"]),
+    ("index_rebalance_history", P.index_rebalance_history, P.INDEX_REBALANCE_HISTORY_SQL, ["index_code", "path", "code"]),
+    ("changed_file_reload", P.changed_file_reload, P.CHANGED_FILE_RELOAD_SQL, ["path"]),
+    ("audit_contract_violations", P.audit_contract_violations, P.AUDIT_CONTRACT_VIOLATIONS_SQL, None),
     ("load_run_report", P.load_run_report, P.LOAD_RUN_REPORT_SQL, ["pipeline", "run_id"]),
 ]
 

@@ -8,6 +8,7 @@ from marketlake.plans import prices as P
 from tests.frames import assert_same_rows
 
 CASES = [
+    ("adjusted_close_check", P.adjusted_close_check, P.ADJUSTED_CLOSE_CHECK_SQL, ["ticker", "trade_date"]),
     ("current_bars", P.current_bars, P.CURRENT_BARS_SQL, ["ticker", "trade_date"]),
     ("trailing_bars", P.trailing_bars, P.TRAILING_BARS_SQL, ["ticker", "trade_date"]),
     ("monthly_bars", P.monthly_bars, P.MONTHLY_BARS_SQL, ["ticker", "month"]),

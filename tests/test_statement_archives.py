@@ -86,3 +86,25 @@ def test_header_binding_and_odd_archives(spark):
     assert (later.cd_cvm, later.cnpj_cia, later.vl_conta, later.st_conta_fixa, later.ds_conta) == (
         "000103", "00.000.003/0001-00", "1.234,5", "S", "Receita")
     assert [(r.member, r.line_no) for r in rejects.collect()] == [("itr_cia_aberta_DRE_ind_2013.csv", 3)]
+
+
+def test_damaged_and_large_members(spark):
+    # Made up for the test: one member damaged in the middle, one longer than any piece, one with odd line breaks.
+    text = "".join(f"{i};line {i * 7919 % 1000}\r\n" for i in range(200_000))
+    large, breaks = "itr_cia_aberta_DRE_con_2020.csv", "itr_cia_aberta_DRE_con_2021.csv"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr(large, text)
+        zf.writestr(breaks, "a\rb\r\n\n\r\nlast\r")
+        whole = zf.getinfo(large).compress_size
+    good = buf.getvalue()
+    damaged = good[: whole // 2] + b"\x00\x00\x00\x00" + good[whole // 2 + 4 :]
+    now = dt.datetime(2025, 1, 1)
+    rows = [("good.zip", now, 1, good), ("damaged.zip", now, 1, damaged), ("empty.zip", now, 0, b"")]
+    landed = spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
+    found = (tuple(r) for r in AR.unpack_archives(landed).where("member is null or line_no > 199998 or member like '%2021.csv'").collect())
+    assert sorted(found, key=str) == sorted([
+        ("good.zip", breaks, 1, "a\rb", "ok"), ("good.zip", breaks, 2, "", "ok"), ("good.zip", breaks, 3, "", "ok"), ("good.zip", breaks, 4, "last\r", "ok"),
+        ("good.zip", large, 199_999, text.splitlines()[-2], "ok"), ("good.zip", large, 200_000, text.splitlines()[-1], "ok"),
+        ("damaged.zip", None, None, None, "failed"), ("empty.zip", None, None, None, "failed"),
+    ], key=str)

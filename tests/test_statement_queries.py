@@ -23,6 +23,7 @@ CASES = [
     ("ticker_filing_match", S.ticker_filing_match, S.TICKER_FILING_MATCH_SQL, ["ticker", "statement"]),
     ("unmatched_registry_tickers", S.unmatched_registry_tickers, S.UNMATCHED_REGISTRY_TICKERS_SQL, ["ticker"]),
     ("statement_amount_pivot", S.statement_amount_pivot, S.STATEMENT_AMOUNT_PIVOT_SQL, ["ticker", "statement", "cd_conta", "dt_refer"]),
+    ("statement_quarter_amounts", S.statement_quarter_amounts, S.STATEMENT_QUARTER_AMOUNTS_SQL, ["ticker", "statement", "cd_conta", "dt_refer"]),
     ("statement_delivery_changes", S.statement_delivery_changes, S.STATEMENT_DELIVERY_CHANGES_SQL, ["source_file", "delivered_at", *FACT]),
     ("statement_restart_plan", S.statement_restart_plan, S.STATEMENT_RESTART_PLAN_SQL, ["stage", "step", "key"]),
 ]
