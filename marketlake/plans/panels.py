@@ -10,6 +10,7 @@ from marketlake.operators import bars as B
 from marketlake.operators import calendar as C
 from marketlake.operators import panels as P
 from marketlake.operators import regression as G
+from marketlake.operators.clustering import AssetClusters, cluster_profiles
 from marketlake.plans.prices import (
     CURRENT_BARS_CTE,
     SERIES_CTES,
@@ -405,25 +406,25 @@ def _profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def asset_clustering(spark: SparkSession, base: str) -> DataFrame:
-    """Assets in four k-means clusters of standardized mean and deviation of daily returns."""
-    from marketlake.operators.clustering import cluster_profiles
+def fit_asset_clusters(spark: SparkSession, base: str) -> AssetClusters:
+    """Fit and store the asset clusters once, for the jobs below to read."""
+    return cluster_profiles(_profile(spark, base))
+
 
-    assigned, _ = cluster_profiles(_profile(spark, base))
-    return assigned.select("ticker", "mean_ret", "sd_ret", "z_mean", "z_sd", "cluster")
+def asset_clustering(spark: SparkSession, base: str, fit: AssetClusters | None = None) -> DataFrame:
+    """Assets in four k-means clusters of standardized mean and deviation of daily returns."""
+    fit = fit or fit_asset_clusters(spark, base)
+    return fit.assets.select("ticker", "mean_ret", "sd_ret", "z_mean", "z_sd", "cluster")
 
 
-def asset_cluster_centroids(spark: SparkSession, base: str) -> DataFrame:
+def asset_cluster_centroids(spark: SparkSession, base: str, fit: AssetClusters | None = None) -> DataFrame:
     """Fitted cluster centroids with the standardization parameters used."""
-    from marketlake.operators.clustering import cluster_profiles
-
-    _, centroids = cluster_profiles(_profile(spark, base))
-    return centroids
+    return (fit or fit_asset_clusters(spark, base)).centroids
 
 
-def asset_cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
+def asset_cluster_sizes(spark: SparkSession, base: str, fit: AssetClusters | None = None) -> DataFrame:
     """Number and names of the assets in each cluster."""
-    return asset_clustering(spark, base).groupBy("cluster").agg(
+    return asset_clustering(spark, base, fit).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("assets"), F.sort_array(F.collect_list("ticker")).alias("tickers")
     )
 

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import random
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from marketlake.operators.clustering import cluster_profiles
+from marketlake.operators.statements import consolidate, history_as_of, latest_deliveries
 from marketlake.plans import panels as P
 from marketlake.plans import prices as PR
 from marketlake.plans import statements as ST
@@ -32,6 +36,31 @@ def test_clusters_are_nearest_centroid_and_ordered(spark, sf_dir):
             assert own <= (r.z_sd - m[0]) ** 2 + (r.z_mean - m[1]) ** 2 + 1e-12
 
 
+def test_clusters_equal_an_exhaustive_search(spark):
+    # Made up for the test: few enough assets to try every way to split them.
+    points = [(0.0, 0.0), (0.1, 0.0), (1.0, 1.0), (1.1, 0.9), (3.0, 0.2), (3.1, 0.1), (3.0, 0.2), (0.4, 2.0)]
+    profile = spark.createDataFrame([(f"T{i}", x, y) for i, (x, y) in enumerate(points)], "ticker string, mean_ret double, sd_ret double")
+    for k in (1, 2, 3):
+        rows = sorted(cluster_profiles(profile, k).assets.collect())
+        z = np.array([(r.z_sd, r.z_mean) for r in rows])
+
+        def cost(labels):
+            return sum(((z[labels == c] - z[labels == c].mean(axis=0)) ** 2).sum() for c in set(labels))
+
+        best = min(cost(np.array(labels)) for labels in itertools.product(range(k), repeat=len(z)))
+        assert abs(cost(np.array([r.cluster for r in rows])) - best) < 1e-9
+    same = profile.withColumn("mean_ret", F.lit(1.0)).withColumn("sd_ret", F.lit(2.0))
+    assert {r.cluster for r in cluster_profiles(same).assets.collect()} == {0}
+    assert cluster_profiles(profile.limit(0)).assets.count() == 0
+
+
+def test_cluster_jobs_read_one_fit(spark, sf_dir):
+    fit = P.fit_asset_clusters(spark, sf_dir)
+    sizes = {r.cluster: r.assets for r in P.asset_cluster_sizes(spark, sf_dir, fit).collect()}
+    assert sum(sizes.values()) == P.asset_clustering(spark, sf_dir, fit).count()
+    assert sizes.keys() == {r.cluster for r in P.asset_cluster_centroids(spark, sf_dir, fit).collect()}
+
+
 def _split_into_files(src: str, out_dir: str, parts: int, seed: int) -> None:
     """Write the rows of one table as several files in shuffled order, as separate deliveries."""
     table = pq.read_table(src)
@@ -93,6 +122,21 @@ def test_stream_jobs_return_their_columns(spark, tiny_dir):
     assert S.statement_stream_refresh(spark, tiny_dir).filter(F.col("line_no").isNull()).count() == 0
 
 
+def test_statement_history_replays_any_time(spark, sf_dir, tmp_path):
+    _split_into_files(os.path.join(sf_dir, "statement_lines.parquet"), str(tmp_path), 3, seed=5)
+    table, again = str(tmp_path / "t"), spark.read.parquet(str(tmp_path / "part-001.parquet"))
+    U.run_statement_stream(spark, str(tmp_path), table, str(tmp_path / "ck"), file_glob="part-*.parquet", max_files_per_trigger=1).awaitTermination()
+    U.upsert_statements(again, table, 99)  # a delivery that is read twice counts once
+    history, lines = U.read_statement_history(spark, table).cache(), spark.read.parquet(os.path.join(sf_dir, "statement_lines.parquet"))
+    assert history.count() == lines.count()
+    times = sorted(r[0] for r in lines.select("delivered_at").distinct().collect())
+    for at in (times[0], times[len(times) // 2], times[-1]):
+        want = consolidate(latest_deliveries(lines.where(F.col("delivered_at") <= F.lit(at))))
+        got = history_as_of(history, at)
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    history.unpersist()
+
+
 def test_repeated_batch_and_withdrawn_close(spark):
     out = tempfile.mkdtemp(prefix="again-")
     bars, metrics = os.path.join(out, "bars"), os.path.join(out, "metrics")
