@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import file_name, utrim
 
 PORTFOLIO_PREFIX = "landing/b3/"
+#: Characters of a file's text that are searched for codes at a time.
+STRETCH = 2048
 PROCESSED_PREFIX = "processed/b3/transform_1/"
 
 
@@ -52,12 +54,15 @@ def validate_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
     need_content = tagged.filter((F.col("length") > 0) & F.col("_name_code").isNull())
     text = need_content.select("path", F.lower(F.decode("content", "ISO-8859-1")).alias("_text"))
     codes = catalog.select(F.col("index_code").alias("_code"), F.lower("index_code").alias("_part"), "list_position")
-    # Every part of the text as long as some code meets the codes by equality.
+    # Every part of the text as long as some code meets the codes by equality; a text is taken a stretch at a time.
     lengths = codes.select(F.sort_array(F.collect_set(F.length("_part")))).scalar()
     sized = text.select("path", "_text", F.explode(lengths).alias("_len")).where(F.length("_text") >= F.col("_len"))
-    begins = F.sequence(F.lit(1), F.length("_text") - F.col("_len") + 1)
-    parts = F.array_distinct(F.transform(begins, lambda at: F.substring(F.col("_text"), at, F.col("_len"))))
-    found = sized.select("path", F.explode(parts).alias("_part")).join(codes, "_part").groupBy("path").agg(
+    begins = F.explode(F.sequence(F.lit(1), F.length("_text"), F.lit(STRETCH))).alias("_at")
+    stretches = sized.select("path", "_len", begins, "_text").select("path", "_len", F.substring("_text", F.col("_at"), F.col("_len") + (STRETCH - 1)).alias("_text"))
+    starts = F.sequence(F.lit(1), F.length("_text") - F.col("_len") + 1)
+    parts = F.transform(starts, lambda at: F.substring(F.col("_text"), at, F.col("_len")))
+    whole = stretches.where(F.length("_text") >= F.col("_len"))
+    found = whole.select("path", F.explode(F.array_distinct(parts)).alias("_part")).join(codes, "_part").groupBy("path").agg(
         F.min_by("_code", "list_position").alias("_content_code")
     )
     out = tagged.join(found, "path", "left")

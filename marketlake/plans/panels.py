@@ -176,28 +176,17 @@ SELECT r.ticker, month, close_ffill, CASE WHEN b = 0 THEN NULL ELSE close_ffill
 FROM r JOIN mem ON r.ticker = mem.ticker"""
 
 
-def emerging_trend_panel(spark: SparkSession, base: str, universe: str = "emerging") -> DataFrame:
-    """Monthly trend deviation of a universe's indices at the last complete month, normalized."""
-    monthly = _monthly_members(spark, base, universe).select("ticker", "month", "close")
-    trimmed = P.trim_incomplete_tail(monthly)
-    return G.member_trend_deviation(trimmed).select("ticker", "last_month", "dev", "norm", "rank")
+def _stored_monthly_members(spark: SparkSession, base: str, universe: str) -> DataFrame:
+    """Monthly closes of a universe's members, written once because every trim reads them again."""
+    return cut_lineage(_monthly_members(spark, base, universe).select(F.lit(universe).alias("universe"), "ticker", "month", "close"))
 
 
-EMERGING_TREND_PANEL_SQL = f"""WITH {MONTHLY_CTES},
-{MEMBERS_CTE.format(u='emerging')},
-mm AS (SELECT mc.ticker, month, close FROM mc JOIN mem ON mc.ticker = mem.ticker),
-l1 AS (SELECT max(month) AS m FROM mm),
-s1 AS (SELECT * FROM mm WHERE NOT (month = (SELECT m FROM l1)
-        AND coalesce((SELECT bool_and(close = 0) FROM mm WHERE month = (SELECT m FROM l1)), false))),
-l2 AS (SELECT max(month) AS m FROM s1),
-s2 AS (SELECT * FROM s1 WHERE NOT (month = (SELECT m FROM l2)
-        AND (SELECT count(DISTINCT ticker) FROM s1 WHERE month = (SELECT m FROM l2)) < (SELECT count(DISTINCT ticker) FROM s1))),
-p AS (SELECT *, CAST(row_number() OVER (PARTITION BY ticker ORDER BY month) - 1 AS DOUBLE) AS x FROM s2),
-g AS (SELECT ticker, count(*) AS m, regr_slope(close, x) AS slope, regr_intercept(close, x) AS icpt,
-        max(month) AS last_month, arg_max(close, month) AS last_close FROM p GROUP BY ticker HAVING count(*) >= 2),
-d AS (SELECT ticker, last_month, last_close - (icpt + slope * (m - 1)) AS dev FROM g),
-n AS (SELECT *, CASE WHEN (SELECT max(abs(dev)) FROM d) = 0 THEN NULL ELSE dev / (SELECT max(abs(dev)) FROM d) END AS norm FROM d)
-SELECT ticker, last_month, dev, norm, CAST(row_number() OVER (ORDER BY norm ASC NULLS LAST, ticker) AS INT) AS rank FROM n"""
+def emerging_trend_panel(spark: SparkSession, base: str, universe: str = "emerging", coverage: float = 0.8) -> DataFrame:
+    """Monthly trend deviation of a universe's well covered indices at the last complete month, normalized."""
+    monthly = _stored_monthly_members(spark, base, universe)
+    kept, months = P.complete_months(monthly, coverage)
+    found = G.member_trend_deviation(monthly.join(kept, "ticker", "left_semi"), months)
+    return found.select("ticker", "last_month", "dev", "norm", "rank")
 
 
 def business_day_calendar(spark: SparkSession, base: str, n: int = 21, calendar: str = "br_exchange") -> DataFrame:
@@ -264,11 +253,11 @@ FROM r LEFT JOIN o ON r.ticker = o.ticker"""
 
 def emerging_monthly_returns(spark: SparkSession, base: str, universe: str = "emerging", coverage: float = 0.8) -> DataFrame:
     """Monthly returns of a universe's members on common months, without members that lack too many months."""
-    monthly = cut_lineage(_monthly_members(spark, base, universe).select(F.lit(universe).alias("universe"), "ticker", "month", "close"))
+    monthly = _stored_monthly_members(spark, base, universe)
     return P.common_monthly_returns(monthly, coverage).select("ticker", "month", "ret")
 
 
-EMERGING_MONTHLY_RETURNS_SQL = f"""WITH {MONTHLY_CTES},
+COMPLETE_MONTHS_CTES = f"""{MONTHLY_CTES},
 {MEMBERS_CTE.format(u='emerging')},
 mm AS (SELECT mc.ticker, month, close FROM mc JOIN mem ON mc.ticker = mem.ticker),
 kept AS (SELECT ticker, min(month) AS began FROM mm GROUP BY ticker
@@ -276,7 +265,9 @@ kept AS (SELECT ticker, min(month) AS began FROM mm GROUP BY ticker
 pm AS (SELECT month, count(kept.ticker) AS closes, count(kept.ticker) FILTER (WHERE close = 0) AS zeros
   FROM mm LEFT JOIN kept ON mm.ticker = kept.ticker GROUP BY month),
 s1 AS (SELECT * FROM pm WHERE NOT (month = (SELECT max(month) FROM pm) AND zeros = (SELECT count(*) FROM kept))),
-s2 AS (SELECT * FROM s1 WHERE NOT (month = (SELECT max(month) FROM s1) AND closes < (SELECT count(*) FROM kept))),
+s2 AS (SELECT * FROM s1 WHERE NOT (month = (SELECT max(month) FROM s1) AND closes < (SELECT count(*) FROM kept)))"""
+
+EMERGING_MONTHLY_RETURNS_SQL = f"""WITH {COMPLETE_MONTHS_CTES},
 f AS (SELECT kept.ticker, pm.month, last_value(mm.close IGNORE NULLS) OVER (PARTITION BY kept.ticker ORDER BY pm.month
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v
       FROM kept CROSS JOIN pm LEFT JOIN mm ON mm.ticker = kept.ticker AND mm.month = pm.month),
@@ -285,6 +276,16 @@ SELECT ticker, month, CASE WHEN pv <> 0 THEN v / pv - 1 END AS ret FROM p
 WHERE month IN (SELECT month FROM s2) AND prior >= (SELECT max(began) FROM kept)"""
 
 
+EMERGING_TREND_PANEL_SQL = f"""WITH {COMPLETE_MONTHS_CTES},
+x AS (SELECT month, CAST(row_number() OVER (ORDER BY month) - 1 AS DOUBLE) AS x FROM s2),
+p AS (SELECT mm.ticker, x.month, x.x, mm.close FROM mm JOIN x ON x.month = mm.month WHERE mm.ticker IN (SELECT ticker FROM kept)),
+g AS (SELECT ticker, max(month) AS last_month, CASE WHEN count(*) = 2 OR min(close) = max(close) THEN 0
+    ELSE arg_max(close, x) - (regr_intercept(close, x) + regr_slope(close, x) * max(x)) END AS dev
+  FROM p GROUP BY ticker HAVING count(*) >= 2 AND max(month) = (SELECT max(month) FROM s2)),
+n AS (SELECT *, CASE WHEN (SELECT max(abs(dev)) FROM g) <> 0 THEN dev / (SELECT max(abs(dev)) FROM g) END AS norm FROM g)
+SELECT ticker, last_month, dev, norm, row_number() OVER (ORDER BY norm NULLS LAST, ticker) AS rank FROM n"""
+
+
 def _vol_rows(spark: SparkSession, base: str) -> DataFrame:
     from marketlake.operators.series import with_rolling_volatility
 
@@ -365,7 +366,7 @@ h AS (SELECT *, CASE WHEN syy > 0 THEN greatest(least(r2raw, 1.0), 0.0) END AS r
         n - 2 AS nu FROM g)
 SELECT ticker, n, beta, icpt * 252 AS alpha, r2, se,
   CASE WHEN r2 IS NULL OR se = 0 THEN NULL ELSE beta / se END AS t_stat,
-  CASE WHEN r2 IS NULL THEN NULL ELSE {p_value_sql('r2', 'nu')} END AS p_value,
+  CASE WHEN r2 IS NULL OR se = 0 THEN NULL ELSE {p_value_sql('r2', 'nu')} END AS p_value,
   CAST(row_number() OVER (ORDER BY beta DESC NULLS LAST, ticker) AS INT) AS rank
 FROM h"""
 

@@ -82,7 +82,7 @@ STATEMENT_KINDS = tuple(f"{kind}_{scope}" for kind in ("BPA", "BPP", "DFC_MD", "
 def _due_years(spark: SparkSession, base: str, first_year: int, last_year: int | None) -> DataFrame:
     """``year`` and ``last``, the last of them."""
     dates = read_table(spark, base, LANDED_FILES).agg(F.max("modification_time").alias("at"))
-    dates = dates.union(read_table(spark, base, LOAD_AUDIT).agg(F.max("ts"))).union(_lines(spark, base).agg(F.max("delivered_at")))
+    dates = dates.union(read_table(spark, base, LOAD_AUDIT).agg(F.max("ts")))
     seen = F.coalesce(F.year(F.max("at")), F.year(F.current_date()))
     last = dates.agg(F.greatest(F.lit(first_year), seen if last_year is None else F.lit(last_year)).alias("last"))
     return last.select("last", F.explode(F.sequence(F.lit(first_year), "last")).alias("year"))
@@ -91,8 +91,8 @@ def _due_years(spark: SparkSession, base: str, first_year: int, last_year: int |
 def statement_restart_plan(spark: SparkSession, base: str, first_year: int = 2011, last_year: int | None = None) -> DataFrame:
     """Statement archives and per-ticker outputs still to run after a stop, each with the reason.
 
-    Archives are due up to ``last_year``: unless given, the year of the latest landed file, audit record or
-    statement delivery, or the current year where there are none.
+    Archives are due up to ``last_year``: unless given, the year of the latest landed file or audit record, or the
+    current year where there are none.
     """
     steps = spark.createDataFrame([("extract", "download_zip"), ("extract_zip", "extract_zip")], "stage string, step string")
     archive = F.format_string("itr_cia_aberta_%d.zip", "year")
@@ -113,7 +113,7 @@ def statement_restart_plan(spark: SparkSession, base: str, first_year: int = 201
 
 def ticker_filing_match(spark: SparkSession, base: str) -> DataFrame:
     """Per registry ticker and statement: the matching tier used, lines and companies selected."""
-    return ST.filing_match(consolidated_lines(spark, base), _registry(spark, base))
+    return ST.filing_match(ST.companies_of(consolidated_lines(spark, base)), _registry(spark, base))
 
 
 def unmatched_registry_tickers(spark: SparkSession, base: str) -> DataFrame:
@@ -260,8 +260,7 @@ FROM g WHERE old IS DISTINCT FROM new"""
 STATEMENT_RESTART_PLAN_SQL = f"""WITH st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stage, step, key
     ORDER BY ts DESC, coalesce(status = 'failed', false) DESC, run_id DESC, status DESC NULLS LAST, failure_point DESC NULLS LAST) AS rn
   FROM load_audit WHERE pipeline = 'quarterly_statements') t WHERE rn = 1),
-d AS (SELECT greatest(2011, coalesce(year(greatest((SELECT max(modification_time) FROM landed_files), (SELECT max(ts) FROM load_audit),
-    (SELECT max(delivered_at) FROM statement_lines))), year(current_date))) AS last),
+d AS (SELECT greatest(2011, coalesce(year(greatest((SELECT max(modification_time) FROM landed_files), (SELECT max(ts) FROM load_audit))), year(current_date))) AS last),
 z AS (SELECT s.stage, s.step, 'itr_cia_aberta_' || y.year || '.zip' AS key, y.year >= d.last - 1 AS newest
   FROM (VALUES ('extract', 'download_zip'), ('extract_zip', 'extract_zip')) s(stage, step), d, LATERAL (SELECT unnest(range(2011, d.last + 1)) AS year) y),
 p AS (SELECT DISTINCT 'transform_2/' || left(ticker, 4) AS step, left(ticker, 4) || '_itr_cia_aberta_' || k.kind AS key

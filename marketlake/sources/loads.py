@@ -21,15 +21,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
-def replace_parts(rows: DataFrame, covered: DataFrame, table: str, parts: list[str], at: dt.datetime, folders: bool = True) -> None:
+def replace_parts(
+    rows: DataFrame, covered: DataFrame, table: str, parts: list[str], at: dt.datetime, folders: list[str] | None = None
+) -> None:
     """Replace the parts of ``table`` that ``covered`` lists by ``rows``, which may hold none for some of them.
 
     ``parts`` are the columns that name a part, never null; ``at`` orders loads, and of two loads at one time
-    either may win, for all its parts.  With ``folders`` each part gets a folder of its own within the load.
+    either may win, for all its parts.  Within the load each part gets a folder of its own, or else each value of
+    the columns ``folders``, which may be none.
     """
     load = f"{at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
-    writer = rows.select(*parts, *[c for c in rows.columns if c not in parts]).write
-    (writer.partitionBy(*parts) if folders else writer).parquet(f"{table}/rows/load={load}")
+    rows.write.partitionBy(parts if folders is None else folders).parquet(f"{table}/rows/load={load}")
     # One file appears at once, so the load becomes visible in a single step.
     covered.select(*parts).distinct().coalesce(1).write.parquet(f"{table}/covered/load={load}")
 

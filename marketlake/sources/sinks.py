@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import exchange_code
 from marketlake.operators import audit as A
 from marketlake.operators import portfolios as PF
 from marketlake.operators import statements as ST
@@ -32,6 +33,10 @@ from marketlake.sources.tables import (
 )
 
 
+#: Lines of one statement file that go to one file of a ticker.
+LINES_PER_FILE = 1_000_000
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace the partitions of ``path`` present in ``df``; other partitions stay."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
@@ -177,7 +182,7 @@ def load_changed_files(spark: SparkSession, base: str, out_root: str, run_id: st
         "archive_rejects": (rejects.unionByName(unread, allowMissingColumns=True), F.col("path").endswith(".zip")),
     }
     for name, (rows, kind) in tables.items():
-        replace_parts(rows, todo.where(kind), f"{out_root}/{name}", ["path"], ts, folders=False)
+        replace_parts(rows, todo.where(kind), f"{out_root}/{name}", ["path"], ts, folders=[])
     record = todo.select("path", F.lit(run_id).alias("run_id"), F.lit(ts).cast("timestamp").alias("loaded_at"), "modification_time", "length", F.lit("successful").alias("status"))
     record.write.mode("append").parquet(f"{out_root}/loaded_files")
     return {"loaded": todo} | {name: read_parts(spark, f"{out_root}/{name}", rows.schema) for name, (rows, _) in tables.items()}
@@ -188,23 +193,15 @@ def write_split_by_ticker(
 ) -> DataFrame:
     """Write one output per statement and ticker code, replacing each statement whole.
 
-    Each statement kind present is written to its own folder with a plain
-    overwrite, so a ticker that stopped matching has no output left.  The
-    statement kinds are a small fixed set; each write is a distributed job.
-    Unmatched tickers and one audit record per (ticker, statement) follow.
+    A ticker that stopped matching has no output left.  The companies are matched once, for the split, the list of
+    unmatched tickers and one audit record per (ticker, statement).
     """
-    code = F.regexp_replace("ticker", r"\.SA$", "")
-    split = cut_lineage(ST.split_by_ticker(consolidated, registry).withColumn("ticker_code", code))
-    kinds = [r.statement for r in consolidated.select("statement").distinct().collect()]
-    for kind in sorted(kinds):
-        (
-            split.filter(F.col("statement") == kind)
-            .repartition(F.col("ticker_code"), F.pmod("line_no", F.lit(ST.KEY_PARTS)))
-            .write.mode("overwrite")
-            .partitionBy("ticker_code")
-            .parquet(f"{out_root}/by_ticker/statement={kind}")
-        )
-    matches = ST.filing_match(consolidated, registry)
+    companies = cut_lineage(ST.companies_of(consolidated))
+    split = ST.split_by_ticker(consolidated, registry, companies=companies).withColumn("ticker_code", exchange_code("ticker"))
+    # A large output is written by several tasks, each with a stretch of lines.
+    dealt = split.repartition("statement", "ticker_code", F.floor(F.col("line_no") / LINES_PER_FILE))
+    replace_parts(dealt, companies, f"{out_root}/by_ticker", ["statement"], ts, folders=["statement", "ticker_code"])
+    matches = cut_lineage(ST.filing_match(companies, registry))
     ST.unmatched_tickers(matches).write.mode("overwrite").parquet(f"{out_root}/unmatched")
     results = matches.select(
         F.concat_ws("_", F.regexp_replace("ticker", r"\.SA$", ""), F.lit("itr_cia_aberta"), "statement").alias("key"),
@@ -218,7 +215,7 @@ def write_split_by_ticker(
         A.audit_records(spark, results, "quarterly_statements", "processed", "transform_2", run_id, ts, "CVM"),
         f"{out_root}/load_audit",
     )
-    return spark.read.parquet(f"{out_root}/by_ticker")
+    return read_parts(spark, f"{out_root}/by_ticker", split.schema)
 
 
 def record_unreadable_archives(spark: SparkSession, base: str, audit_path: str, run_id: str, ts: dt.datetime) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
@@ -12,6 +13,8 @@ from marketlake.functions.stats import t_two_sided_p_from_r2
 from marketlake.operators import bars as B
 from marketlake.operators import calendar as C
 from marketlake.operators import evaluation as EV
+from marketlake.operators import portfolios as PF
+from marketlake.operators import regression as G
 from marketlake.operators import risk as R
 from marketlake.operators import series as S
 from marketlake.operators import statements as ST
@@ -182,7 +185,7 @@ def test_matching_tiers_per_statement(spark):
          ("S2", 2021, "f3", 1, "44.444.444/0001-44", "ALFA S.A.", 101, 4.0)],
         "statement string, year int, source_file string, line_no bigint, cnpj_cia string, denom_cia string, cd_cvm bigint, amount double",
     ).withColumn("cnpj_cia", ST.utrim("cnpj_cia"))
-    m = {(r.ticker, r.statement): (r.matched_by, r.lines) for r in ST.filing_match(lines, registry).collect()}
+    m = {(r.ticker, r.statement): (r.matched_by, r.lines) for r in ST.filing_match(ST.companies_of(lines), registry).collect()}
     assert m[("AAA3.SA", "S1")] == ("tax_id", 1)
     assert m[("AAA3.SA", "S2")] == ("name", 1)
     assert m[("BBB3.SA", "S1")] == ("name", 1) and m[("BBB4.SA", "S1")] == ("name", 1)
@@ -190,3 +193,35 @@ def test_matching_tiers_per_statement(spark):
     assert m[("DDD3.SA", "S1")] == (None, 0)
     split = ST.split_by_ticker(lines, registry)
     assert split.filter("ticker = 'AAA3.SA' AND statement = 'S1'").count() == 1
+
+
+def test_capm_of_exact_and_constant_series(spark):
+    # Made up for the test: an exact multiple, an exact line with an intercept, a constant and an ordinary series.
+    bench = [0.01 * math.sin(7.3 * i) for i in range(500)]
+    series = {"exact": lambda i, b: 3 * b, "line": lambda i, b: 0.7 * b + 0.0013, "flat": lambda i, b: 0.1, "free": lambda i, b: 2 * b + 1e-4 * math.cos(i)}
+    rows = [(t, f(i, b), b) for t, f in series.items() for i, b in enumerate(bench)]
+    found = {r.ticker: r for r in G.capm(spark.createDataFrame(rows, "ticker string, ret double, bench_ret double")).collect()}
+    for t in ("exact", "line"):
+        assert found[t].se == 0 and found[t].r2 == 1 and found[t].t_stat is None and found[t].p_value is None
+    assert found["flat"].t_stat is None and found["flat"].p_value is None
+    residual = np.array([f for t, f, _ in rows if t == "free"]) - np.polyval(np.polyfit(bench, [f for t, f, _ in rows if t == "free"], 1), bench)
+    assert found["free"].se == pytest.approx(math.sqrt((residual**2).sum() / 498 / (np.var(bench) * 500)), rel=1e-9)
+    assert found["free"].t_stat == pytest.approx(found["free"].beta / found["free"].se)
+
+
+def test_codes_are_found_anywhere_in_a_long_text(spark):
+    # Made up for the test: a code across the border of two stretches, at the very end, and none.
+    texts = {"a": "x" * (PF.STRETCH - 2) + "iBoV" + "y" * 5000, "b": "z" * 5000 + "IFIX", "c": "IBO" * 3000, "d": "abc"}
+    files = spark.createDataFrame([(p, p, len(t), t.encode()) for p, t in texts.items()], "path string, name string, length bigint, content binary")
+    catalog = spark.createDataFrame([("IBOV", 1), ("IFIX", 2)], "index_code string, list_position bigint")
+    assert {r.path: r.index_code for r in PF.validate_files(files, catalog).collect()} == {"a": "IBOV", "b": "IFIX", "c": None, "d": None}
+
+
+def test_large_company_is_split_evenly(spark):
+    # Made up for the test: one company holds most lines, some lines lack a name.
+    rows = [("S", "1" if i % 10 else "2", None if i % 3 else "N", 7, "f", i) for i in range(20_000)]
+    lines = spark.createDataFrame(rows, "statement string, cnpj_cia string, denom_cia string, cd_cvm bigint, source_file string, line_no bigint")
+    registry = spark.createDataFrame([("A", "1", None, None), ("B", "x", None, 7)], "ticker string, tax_id string, company_name string, regulator_code bigint")
+    taken = ST.split_by_ticker(lines, registry, ())
+    assert {tuple(r) for r in taken.groupBy("ticker", "matched_by").count().collect()} == {("A", "tax_id", 18_000), ("B", "code", 20_000)}
+    assert taken.where("ticker = 'B'").select("line_no").distinct().count() == 20_000
