@@ -117,11 +117,14 @@ class Isotonic:
 
 
 def fit_isotonic(margin: np.ndarray, y: np.ndarray) -> Isotonic:
-    """Pool adjacent violators: the non-decreasing means nearest to the labels in squared error."""
-    order = np.argsort(margin, kind="stable")
+    """Pool adjacent violators: the non-decreasing means nearest to the labels in squared error.
+
+    Rows of one margin count as one level, whatever their order.
+    """
+    levels, level, rows = np.unique(margin, return_inverse=True, return_counts=True)
     blocks: list[list[float]] = []  # sum of labels, rows, sum of margins
-    for m, label in zip(margin[order], y[order]):
-        blocks.append([label, 1.0, m])
+    for m, n, labels in zip(levels, rows, np.bincount(level, y, len(levels))):
+        blocks.append([labels, float(n), n * m])
         while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]

@@ -9,6 +9,7 @@ once disguised letters are put back.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ DISGUISE = str.maketrans("013457@$!", "oieastasi")
 LETTERS = re.compile(r"[^\W\d_]+")
 DISGUISED = re.compile(r"(?=\S*[^\W\d_])(?=\S*[013457@$!*._-]\S*[^\W\d_])\S+")
 NEAR = 4
+#: Words of a stretch; abuse on one page counts the same in a long document as in a short one.
+STRETCH = 250
 #: The score may only rise with abusive words, near ones and disguised ones.
 MONOTONE = (1, 1, 1, 1, 0, 0, 0)
 
@@ -45,24 +48,30 @@ class ToxicityModel:
 
 
 def toxic_features(texts: list[str | None], lexicon: frozenset[str]) -> np.ndarray:
-    """One row per text: abusive words per 100 words, how many, how many near a second-person word,
-    disguised ones, and the rates of capitals, punctuation and disguise-like words.  Null counts as empty."""
+    """One row per text: abusive words as a share of its words; of the words in the stretch with most of them; those
+    near a second-person word, likewise; disguised ones, capitals, exclamation and question marks, and disguise-like
+    words as shares of the text.  Null counts as empty."""
     rows = []
     for text in texts:
         text = text or ""
         words = LETTERS.findall(text.lower())
         hits = [i for i, word in enumerate(words) if len(word) > 3 and not lexicon.isdisjoint(stems(word))]
-        near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]) for i in hits)
+        near = [i for i in hits if not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1])]
         odd = DISGUISED.findall(text)
         plain = ["".join(LETTERS.findall(word.lower().translate(DISGUISE))) for word in odd]
         hidden = sum(new in lexicon and new not in LETTERS.findall(word.lower()) for word, new in zip(odd, plain))
         n, chars = max(len(words), 1), max(len(text), 1)
         capitals = sum(map(str.isupper, text)) if not text.islower() else 0
         marks = text.count("!") + text.count("?")
-        rows.append((100 * (len(hits) + hidden) / n, len(hits) + hidden, near, hidden, capitals / chars, marks / n, len(odd) / n))
+        rows.append(((len(hits) + hidden) / n, densest(hits), densest(near), hidden / n, capitals / chars, marks / n, len(odd) / n))
     return np.array(rows, dtype=float).reshape(-1, len(MONOTONE))
 
 
+def densest(places: list[int]) -> float:
+    """The largest share that the words at ``places``, in rising order, have of any stretch of words."""
+    return max((bisect_left(places, at + STRETCH) - k for k, at in enumerate(places)), default=0) / STRETCH
+
+
 def stems(word: str) -> tuple[str, ...]:
     """The word and its beginnings of four to six letters, under which its inflected forms meet."""
     return (word, word[:4], word[:5], word[:6])

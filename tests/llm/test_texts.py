@@ -99,6 +99,11 @@ def test_trees_learn_and_keep_their_direction():
     assert boosting.fit_trees(x[:0], y[:0]).probability(x[:2]).tolist() == [0.5, 0.5]
 
 
+def test_order_of_tied_rows_does_not_matter():
+    for labels in ([0.0, 0, 0, 1], [1.0, 0, 0, 0], [0.0, 1, 0, 0]):
+        assert boosting.fit_isotonic(np.full(4, 2.0), np.array(labels))(np.array([1.0, 2.0, 3.0])).tolist() == [0.25] * 3
+
+
 def test_isotonic_is_the_nearest_non_decreasing_fit():
     fit = boosting.fit_isotonic(np.array([1.0, 2, 3, 4]), np.array([0.0, 1, 0, 1]))
     assert np.allclose(fit(np.array([1, 2.5, 4])), [0, 0.5, 1])
