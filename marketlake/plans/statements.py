@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import audit as A
 from marketlake.operators import statements as ST
+from marketlake.plans.prices import monthly_bars
 from marketlake.sources import archives as AR
 from marketlake.sources import delimited as D
 from marketlake.sources.tables import COMPANY_REGISTRY, LANDED_FILES, LOAD_AUDIT, LOOSE_FILES, PROCESSED_FILES, STATEMENT_LINES, read_table
@@ -57,8 +58,20 @@ def statement_amount_pivot(spark: SparkSession, base: str) -> DataFrame:
     """Per ticker, statement, account and reference date, the current period's amount in the latest filing version."""
     keep = ("ordem_exerc", "dt_refer", "cd_conta", "versao", "dt_ini_exerc", "escala_moeda", "amount")
     taken = ST.split_by_ticker(consolidated_lines(spark, base), _registry(spark, base), keep)
-    current = (F.col("ordem_exerc") == "ÚLTIMO") & F.col("dt_refer").isNotNull() & F.col("cd_conta").isNotNull()
-    return ST.latest_filing_amounts(taken.where(current))
+    return ST.latest_filing_amounts(taken.where(ST.in_current_period()))
+
+
+def fundamentals_as_known(spark: SparkSession, base: str) -> DataFrame:
+    """Each ticker's monthly close with the figures that had been delivered by the end of that month."""
+    lines = _lines(spark, base)
+    # Months that brought deliveries are as few as the calendar has.
+    months = F.array(*[F.lit(r[0]) for r in lines.select(F.trunc("delivered_at", "month")).distinct().collect()]).cast("array<date>")
+    known = ST.amounts_as_known(ST.delivery_history(ST.consolidate(lines)), _registry(spark, base), months)
+    bars = monthly_bars(spark, base).select("ticker", F.col("month").alias("_month"), "close")
+    bars = bars.withColumn("month", F.array_max(F.filter(months, lambda m: m <= F.col("_month"))))
+    return bars.join(known, ["ticker", "month"]).select(
+        "ticker", F.col("_month").alias("month"), "close", "statement", "cd_conta", "dt_refer", "versao", "escala_moeda", "amount"
+    )
 
 
 def statement_quarter_amounts(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """``spark.checkpoint.dir``, or the warehouse where that is unset: folders that all machines share."""
-    return checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_intermediate"
+    """A folder that all machines share: ``spark.checkpoint.dir``, or the warehouse where that is unset.
+
+    On a cluster, a warehouse on a local disk is refused: each machine would write to its own.
+    """
+    if folder := checkpoint_dir(spark):
+        return folder
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")) and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return f"{warehouse}/_intermediate"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
