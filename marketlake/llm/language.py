@@ -61,8 +61,9 @@ def fit_dictionaries(docs: DataFrame, docs_each: int = 400, chars_each: int = 60
     """A dictionary for each non-null ``lang`` of ``docs``.
 
     It is cut from at most ``docs_each`` documents with text, drawn by a hash of their id, and takes up to
-    ``chars_each`` characters from anywhere in each.  What reaches Spark's driver is bounded by that and the
-    number of languages.
+    ``chars_each`` characters from anywhere in each.  Cuts are joined in the order of the draw until the dictionary
+    has ``dictionary_bytes``; with the defaults that takes a little over half of the drawn documents, and more of
+    them where texts are short.  What reaches Spark's driver is bounded by that and the number of languages.
     """
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))

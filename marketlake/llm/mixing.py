@@ -114,15 +114,22 @@ def copy_counts(
     )
 
 
+def _emitted(counted: DataFrame, columns: list[str]) -> DataFrame:
+    again = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int"))).alias("__again")
+    return counted.select("*", again).select(columns)
+
+
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document of ``docs`` as often as :func:`copy_counts` says, same columns."""
-    again = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int"))).alias("__again")
-    return copy_counts(docs, **options).select("*", again).select(docs.columns)
+    return _emitted(copy_counts(docs, **options), docs.columns)
 
 
 def source_mixing(spark: SparkSession, base: str) -> DataFrame:
-    """How many words of each document the mix of all sources takes, repeats counted."""
+    """Write the mix of all sources to the shared folder, and say how many of its words come from each document."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
-    return copy_counts(docs).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
+    counted = copy_counts(docs)
+    mix = saved(_emitted(counted, docs.columns))
+    taken = mix.groupBy("doc_id").agg(F.sum(word_count(F.col("text"))).alias("taken"), F.count(F.lit(1)).alias("found"))
+    return counted.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source", F.coalesce("found", F.lit(0)).alias("copies")
     )
