@@ -4,17 +4,25 @@ Each micro-batch is written to a partition of its own, named by the batch's numb
 out when the table is read.  Nothing written earlier is ever changed or deleted, so a stop at any moment
 loses no rows, and a batch that runs again after a restart replaces just its own partition.  The stream's
 checkpoint records which input files were consumed.
+
+Many small batches make a table slow to read.  The ``compact_`` functions write what they amount to as one load
+beside the table, and readers then open only that and the batches after it; a stream may run meanwhile.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlake.operators.bars import current_bars, price_series, with_simple_return
 from marketlake.operators.series import with_rolling_volatility
 from marketlake.operators.statements import CONSOLIDATED_COLUMNS, consolidate, delivery_history, latest_deliveries
+from marketlake.sources.loads import covered_parts, read_parts, replace_parts, table_exists
 
 
 def write_batch(rows: DataFrame, table_path: str, batch_id: int) -> None:
@@ -22,6 +30,25 @@ def write_batch(rows: DataFrame, table_path: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
 
+def stored_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of a table that batches write, with their ``batch``: the last compaction and the batches after it."""
+    batches, compacted = spark.read.parquet(table_path), f"{table_path}_compacted"
+    if not table_exists(spark, f"{compacted}/covered"):
+        return batches
+    through = covered_parts(spark, compacted).agg(F.max("through")).first()[0]
+    schema = StructType([*batches.schema.fields, StructField("through", LongType())])
+    older = read_parts(spark, compacted, schema).where(F.col("through") == through).drop("through")
+    return older.unionByName(batches.where(F.col("batch") > through))
+
+
+def _compact(spark: SparkSession, table_path: str, at: dt.datetime, reduced: Callable[[DataFrame], DataFrame]) -> None:
+    rows = stored_rows(spark, table_path)
+    through = rows.agg(F.max("batch").cast("long")).first()[0]
+    last = F.lit(through)
+    amount = reduced(rows.where(F.col("batch") <= last)).withColumn("batch", last.cast(rows.schema["batch"].dataType))
+    replace_parts(amount.withColumn("through", last), spark.range(1).select(last.alias("through")), f"{table_path}_compacted", ["through"], at)
+
+
 def stream_source(spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One table in ``source_dir`` read as a stream, be it a file, several, or a folder of part files; they give the schema."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(source_dir, file_glob)
@@ -53,7 +80,16 @@ def upsert_bars(batch: DataFrame, table_path: str, batch_id: int) -> None:
 
 def read_current_bars(spark: SparkSession, table_path: str) -> DataFrame:
     """The bar received last for each ticker and date, whichever batch brought it."""
-    return current_bars(spark.read.parquet(table_path).select(*BAR_COLUMNS), with_counts=False)
+    return _latest_bars(stored_rows(spark, table_path))
+
+
+def _latest_bars(rows: DataFrame) -> DataFrame:
+    return current_bars(rows.select(*BAR_COLUMNS), with_counts=False)
+
+
+def compact_bars(spark: SparkSession, table_path: str, at: dt.datetime) -> None:
+    """Write the current bars of all batches so far as one load, at time ``at``."""
+    _compact(spark, table_path, at, _latest_bars)
 
 
 def run_bar_stream(
@@ -103,10 +139,19 @@ def upsert_metrics(batch: DataFrame, bars_path: str, metrics_path: str, batch_id
 
 def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
     """Each ticker's metrics as of the last batch that touched it."""
-    latest = spark.read.parquet(metrics_path).groupBy("ticker").agg(F.max_by(F.struct(*METRIC_COLUMNS[1:]), "batch").alias("_m"))
+    return _latest_metrics(stored_rows(spark, metrics_path))
+
+
+def _latest_metrics(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("ticker").agg(F.max_by(F.struct(*METRIC_COLUMNS[1:]), "batch").alias("_m"))
     return latest.select("ticker", "_m.*").where(F.col("last_date").isNotNull())
 
 
+def compact_metrics(spark: SparkSession, metrics_path: str, at: dt.datetime) -> None:
+    """Write the latest metrics of all batches so far as one load, at time ``at``."""
+    _compact(spark, metrics_path, at, _latest_metrics)
+
+
 def run_metrics_stream(
     spark: SparkSession,
     source_dir: str,
@@ -133,12 +178,17 @@ def upsert_statements(batch: DataFrame, table_path: str, batch_id: int) -> None:
 
 def read_statements(spark: SparkSession, table_path: str) -> DataFrame:
     """The lines of each file's latest delivery, in whatever order deliveries arrived."""
-    return latest_deliveries(spark.read.parquet(table_path)).select(*CONSOLIDATED_COLUMNS)
+    return latest_deliveries(stored_rows(spark, table_path)).select(*CONSOLIDATED_COLUMNS)
+
+
+def compact_statements(spark: SparkSession, table_path: str, at: dt.datetime) -> None:
+    """Write all lines of all batches so far as one load, at time ``at``; every version stays."""
+    _compact(spark, table_path, at, lambda rows: rows)
 
 
 def read_statement_history(spark: SparkSession, table_path: str) -> DataFrame:
     """Every version of each line that any delivery brought, with the time from which it no longer counted."""
-    return delivery_history(spark.read.parquet(table_path).select(*CONSOLIDATED_COLUMNS))
+    return delivery_history(stored_rows(spark, table_path).select(*CONSOLIDATED_COLUMNS))
 
 
 def run_statement_stream(

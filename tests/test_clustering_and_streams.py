@@ -130,6 +130,8 @@ def test_statement_history_replays_any_time(spark, sf_dir, tmp_path):
     history, lines = U.read_statement_history(spark, table).cache(), spark.read.parquet(os.path.join(sf_dir, "statement_lines.parquet"))
     assert history.count() == lines.count()
     times = sorted(r[0] for r in lines.select("delivered_at").distinct().collect())
+    U.compact_statements(spark, table, times[-1])
+    assert U.read_statement_history(spark, table).count() == lines.count()
     for at in (times[0], times[len(times) // 2], times[-1]):
         want = consolidate(latest_deliveries(lines.where(F.col("delivered_at") <= F.lit(at))))
         got = history_as_of(history, at)
@@ -152,3 +154,28 @@ def test_repeated_batch_and_withdrawn_close(spark):
     deliver(1, ("B", 3.0, later), ("A", None, later))
     assert {(r.ticker, r.close) for r in U.read_current_bars(spark, bars).collect()} == {("A", None), ("B", 3.0)}
     assert [(r.ticker, r.last_close) for r in U.read_metrics(spark, metrics).collect()] == [("B", 3.0)]
+
+
+def test_compacted_tables_read_the_same(spark, tmp_path):
+    bars, metrics, at = str(tmp_path / "bars"), str(tmp_path / "metrics"), dt.datetime(2024, 2, 1)
+    schema = "ticker string, trade_date date, open double, high double, low double, close double, adj_close double, volume bigint, received_at timestamp"
+
+    def deliver(batch_id, *rows):
+        filled = [(t, dt.date(2024, 1, day), None, None, None, close, None, 1, dt.datetime(2024, 1, 20 + batch_id)) for t, day, close in rows]
+        U.upsert_metrics(spark.createDataFrame(filled, schema), bars, metrics, batch_id)
+
+    def tables():
+        closes = {(r.ticker, r.trade_date.day): r.close for r in U.read_current_bars(spark, bars).collect()}
+        return closes, {r.ticker: r.last_close for r in U.read_metrics(spark, metrics).collect()}
+
+    deliver(0, ("A", 2, 1.0), ("B", 2, 2.0))
+    deliver(1, ("A", 2, 1.5), ("A", 3, 1.6))
+    before = tables()
+    for hour in (0, 1):
+        U.compact_bars(spark, bars, at + dt.timedelta(hours=hour))
+        U.compact_metrics(spark, metrics, at + dt.timedelta(hours=hour))
+        assert tables() == before == ({("A", 2): 1.5, ("A", 3): 1.6, ("B", 2): 2.0}, {"A": 1.6, "B": 2.0})
+    deliver(2, ("A", 3, None), ("B", 3, 2.5))
+    assert tables() == ({("A", 2): 1.5, ("A", 3): None, ("B", 2): 2.0, ("B", 3): 2.5}, {"A": 1.5, "B": 2.5})
+    U.compact_bars(spark, bars, at + dt.timedelta(hours=2))
+    assert len(tables()[0]) == 4
