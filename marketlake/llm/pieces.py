@@ -25,7 +25,7 @@ from pyspark.sql.functions import arrow_udf
 SPACE = "▁"
 EDGE = re.compile(r"\b")
 #: Words whose ids each task remembers at once.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 #: Longer words seldom come again; remembering them would only push out others.
 OFTEN_SEEN = 11
 
