@@ -65,7 +65,8 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     probes = probes.select("a", "other", "half", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
     table = halves.withColumnRenamed("id", "b")
     apart = F.bit_count(F.col("print").bitwiseXOR(F.col("other")))
-    return probes.join(table, ["half", "value"]).where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b")
+    # Spark takes the probes for as small as the table they come from and would gather them all on the driver to broadcast them.
+    return probes.join(table.hint("merge"), ["half", "value"]).where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, *more: Column) -> DataFrame:

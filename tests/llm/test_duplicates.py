@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.sql import functions as F
 
 from marketlake.llm import simhash, substrings, vectors
 from marketlake.llm.components import connected
@@ -65,6 +66,12 @@ def test_every_pair_of_close_fingerprints_is_found(spark):
     assert found == {(i, j) for i, a in enumerate(values) for j, b in enumerate(values) if i < j and bin(a ^ b).count("1") <= 3}
 
 
+def test_probes_are_never_gathered_on_the_driver(spark, capsys):
+    prints = spark.range(100).select("id", F.xxhash64("id").alias("print"))
+    simhash.similar_fingerprints(prints).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (139, 90)]
     found = {r["node"]: r["root"] for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
