@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.operators import statements as ST
 from marketlake.operators.statements import FACT
 from marketlake.plans.prices import monthly_bars
 from marketlake.plans import statements as S
@@ -65,3 +66,10 @@ def test_fundamentals_hold_only_what_was_known(spark, sf_dir, tmp_path):
         assert got.count() == want.count() and got.exceptAll(want).count() == 0
         assert want.count() or end == "2024-02-01"
     found.unpersist()
+
+
+@pytest.mark.parametrize("query", ["statement_amount_pivot"])
+def test_amounts_are_dealt_into_more_tasks_as_lines_grow(spark, tiny_dir, monkeypatch, query):
+    monkeypatch.setattr(ST, "LINES_PER_TASK", 100)
+    found = getattr(S, query)(spark, tiny_dir)
+    assert found.select(F.spark_partition_id()).distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
