@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -73,3 +74,8 @@ def test_amounts_are_dealt_into_more_tasks_as_lines_grow(spark, tiny_dir, monkey
     monkeypatch.setattr(ST, "LINES_PER_TASK", 100)
     found = getattr(S, query)(spark, tiny_dir)
     assert found.select(F.spark_partition_id()).distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_figures_as_known_do_not_deal_out_single_lines(spark, tiny_dir, capsys):
+    S.fundamentals_as_known(spark, tiny_dir).explain()
+    assert not re.search(r"hashpartitioning\([^)]*line_no", capsys.readouterr().out)
