@@ -225,3 +225,17 @@ def test_large_company_is_split_evenly(spark):
     taken = ST.split_by_ticker(lines, registry, ())
     assert {tuple(r) for r in taken.groupBy("ticker", "matched_by").count().collect()} == {("A", "tax_id", 18_000), ("B", "code", 20_000)}
     assert taken.where("ticker = 'B'").select("line_no").distinct().count() == 20_000
+
+
+def test_tasks_get_few_lines_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(ST, "LINES_PER_TASK", 500)
+    # Made up for the test: one company holds half of the lines.
+    rows = [("S", str(i % 400) if i % 2 else "0", "N", 7, "f", i) for i in range(20_000)]
+    lines = spark.createDataFrame(rows, "statement string, cnpj_cia string, denom_cia string, cd_cvm bigint, source_file string, line_no bigint")
+    registry = spark.createDataFrame([("A", "x", "N", None)], "ticker string, tax_id string, company_name string, regulator_code bigint")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as where no side is small
+    try:
+        counts = ST.split_by_ticker(lines, registry, ()).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert counts[0] == 20_000 and counts[1] <= 4 * 500
