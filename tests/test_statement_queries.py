@@ -69,7 +69,7 @@ def test_fundamentals_hold_only_what_was_known(spark, sf_dir, tmp_path):
     found.unpersist()
 
 
-@pytest.mark.parametrize("query", ["statement_amount_pivot"])
+@pytest.mark.parametrize("query", ["statement_amount_pivot", "statement_quarter_amounts"])
 def test_amounts_are_dealt_into_more_tasks_as_lines_grow(spark, tiny_dir, monkeypatch, query):
     monkeypatch.setattr(ST, "LINES_PER_TASK", 100)
     found = getattr(S, query)(spark, tiny_dir)
