@@ -9,6 +9,7 @@ wrote is changed or deleted.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,10 @@ def replace_parts(
     """Replace the parts of ``table`` that ``covered`` lists by ``rows``, which may hold none for some of them.
 
     ``parts`` are the columns that name a part, never null; ``at`` orders loads, and of two loads at one time
-    either may win, for all its parts.  Within the load each part gets a folder of its own, or else each value of
+    the one that began later wins, for all its parts.  Within the load each part gets a folder of its own, or else each value of
     the columns ``folders``, which may be none.
     """
-    load = f"{at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+    load = f"{at:%Y%m%dT%H%M%S%f}-{time.time_ns():020d}-{uuid.uuid4().hex}"
     rows.write.partitionBy(parts if folders is None else folders).parquet(f"{table}/rows/load={load}")
     # One file appears at once, so the load becomes visible in a single step.
     covered.select(*parts).distinct().coalesce(1).write.parquet(f"{table}/covered/load={load}")
