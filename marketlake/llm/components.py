@@ -14,7 +14,8 @@ def connected(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of the same orderable type, in either direction and with repeats.  Each round
     points every node's larger neighbours, then its smaller ones, to the smallest of them; when nothing
     changes, each component is a star.  Rounds grow with the logarithm of the longest path.  Edges with a
-    null end or between a node and itself connect nothing.
+    null end or between a node and itself connect nothing.  Joins sort and merge both sides, so the driver
+    gathers no nodes, however many there are.
     """
     a, b = edges.columns
     stars = saved(
@@ -24,10 +25,10 @@ def connected(edges: DataFrame) -> DataFrame:
     while state[0]:
         both = stars.union(stars.select("near", "node"))
         least = both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("least"))
-        large = both.join(least, "node").where(F.col("near") > F.col("node")).select(F.col("near").alias("node"), F.col("least").alias("near"))
+        large = both.join(least.hint("merge"), "node").where(F.col("near") > F.col("node")).select(F.col("near").alias("node"), F.col("least").alias("near"))
         large = saved(large.distinct())
         least = large.groupBy("node").agg(F.min("near").alias("least"))
-        small = large.join(least, "node").where(F.col("near") != F.col("least")).select(F.col("near").alias("node"), F.col("least").alias("near"))
+        small = large.join(least.hint("merge"), "node").where(F.col("near") != F.col("least")).select(F.col("near").alias("node"), F.col("least").alias("near"))
         after = saved(small.union(least.select("node", F.col("least").alias("near"))).distinct())
         forget(large)
         forget(stars)

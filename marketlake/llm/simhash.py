@@ -70,13 +70,18 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, *more: Column) -> DataFrame:
-    """``doc_id``, ``more``, ``fingerprint``, ``component_id`` and ``group``, the smallest fingerprint that links reach."""
+    """``doc_id``, ``more``, ``fingerprint``, ``component_id`` and ``group``, the smallest fingerprint that links reach.
+
+    Tables of fingerprints grow with the documents, so both sides of each join are sorted and merged, and none is
+    gathered on the driver to be broadcast.
+    """
     marked = saved(docs.select("doc_id", *more, simhash(F.col("text"), shingle_words).alias("fingerprint")))
     prints = saved(marked.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("least")))
     roots = connected(similar_fingerprints(prints.select(F.col("print").alias("id"), "print"), max_bits))
-    classes = saved(prints.join(roots, F.col("print") == F.col("node"), "left").select("print", "least", F.coalesce("root", "print").alias("group")))
+    classes = saved(prints.join(roots.hint("merge"), F.col("print") == F.col("node"), "left").select("print", "least", F.coalesce("root", "print").alias("group")))
     components = classes.groupBy("group").agg(F.min("least").alias("component_id"))
-    return marked.join(classes.drop("least").join(components, "group"), F.col("fingerprint") == F.col("print")).drop("print")
+    found = classes.drop("least").join(components.hint("merge"), "group")
+    return marked.join(found.hint("merge"), F.col("fingerprint") == F.col("print")).drop("print")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -101,7 +106,7 @@ def keep_first(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> Da
     first = found.groupBy("group").agg(F.min("rank").alias("first"))
     # Most rows are the only first one of their component, so just the others are looked up.
     others = saved(
-        found.join(first, "group")
+        found.join(first.hint("merge"), "group")
         .select(F.col("doc_id").alias("__id"), F.col("__record").alias("__of"), (F.col("rank") == F.col("first")).alias("stays"), "rows")
         .where("NOT stays OR rows > 1")
     )

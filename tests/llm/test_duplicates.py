@@ -72,6 +72,11 @@ def test_probes_are_never_gathered_on_the_driver(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_fingerprints_are_never_gathered_on_the_driver(spark, capsys):
+    simhash.near_duplicates(documents(spark)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (139, 90)]
     found = {r["node"]: r["root"] for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
