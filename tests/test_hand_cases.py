@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -239,3 +240,14 @@ def test_tasks_get_few_lines_however_many_there_are(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert counts[0] == 20_000 and counts[1] <= 4 * 500
+
+
+def test_companies_taken_are_never_gathered_on_the_driver(spark, capsys):
+    rows = [("S", str(i % 400), "N", 7, "f", i) for i in range(2_000)]
+    lines = spark.createDataFrame(rows, "statement string, cnpj_cia string, denom_cia string, cd_cvm bigint, source_file string, line_no bigint")
+    registry = spark.createDataFrame([("A", "x", "N", None)], "ticker string, tax_id string, company_name string, regulator_code bigint")
+    taken = ST.split_by_ticker(lines, registry, ())
+    assert len(taken.collect()) == 2_000
+    taken.explain()  # the plan as it ran
+    joins = re.findall(r"(\w+Join) \[(?:_company#\d+, _part|statement#\d+, matched_by)#", capsys.readouterr().out)
+    assert joins and set(joins) == {"SortMergeJoin"}
